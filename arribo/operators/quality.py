@@ -16,6 +16,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arribo.functions.messages import delimited_payload_kind, json_payload_kind
 from arribo.functions.parsing import (
@@ -163,7 +164,7 @@ def late_revisions(raw: DataFrame) -> DataFrame:
     return joined.where(earlier).select("source_file", "line_no", "year", "month_no", "file_year", "file_month_no")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode composed form (NFC) of each text; Spark has no built-in."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
