@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from arribo.schema import MONTH_NAMES
 
-# Leading and trailing white space (space, tab, CR, LF, VT, FF).
-_SURROUNDING_WS = r"^\s+|\s+$"
-# An optional sign followed by digits; the 32-bit range is checked by the cast.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# White space trimmed around values: space, tab, LF, CR, VT, FF.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+# An optional sign followed by digits, white space around it allowed; the
+# 32-bit range is checked by the cast, which also trims the white space.
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # A decimal or exponent number: 12, -4.5, 4., .5, 1.2e+3, 3E-2.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A plain decimal: optional sign, digits, optional point and digits.
@@ -33,15 +34,19 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space, carriage returns included."""
-    return F.regexp_replace(_col(c), _SURROUNDING_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_int(c: Column | str) -> Column:
     """32-bit integer from text that, ignoring surrounding white space, is an
     optional sign and digits; anything else (``12.0``, ``1e3``, ``n/a``, an
-    overflow) is NULL."""
-    s = strip_ws(c)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("int"))
+    overflow) is NULL.
+
+    The pattern check comes first so that only well-formed text reaches the
+    cast: a failed cast is several times slower than a successful one.
+    """
+    c = _col(c)
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
 def parse_grouped_int(c: Column | str) -> Column:
@@ -108,16 +113,22 @@ def coordinates(c: Column | str) -> tuple[Column, Column]:
     one or three parts, parentheses, letters, ``nan``, ``inf``) both are
     NULL.  Ranges are not checked.
     """
+    lat, lon, ok = _coordinate_parts(c)
+    return F.when(ok, lat.try_cast("double")), F.when(ok, lon.try_cast("double"))
+
+
+def _coordinate_parts(c: Column | str) -> tuple[Column, Column, Column]:
     parts = F.split(_col(c), ",")
     lat = strip_ws(F.get(parts, 0))
     lon = strip_ws(F.get(parts, 1))
     ok = (F.size(parts) == 2) & lat.rlike(NUMBER_PATTERN) & lon.rlike(NUMBER_PATTERN)
-    return F.when(ok, lat.try_cast("double")), F.when(ok, lon.try_cast("double"))
+    return lat, lon, ok
 
 
 def is_valid_coordinates(c: Column | str) -> Column:
-    """True when :func:`coordinates` gives a point."""
-    return coordinates(c)[0].isNotNull()
+    """True when :func:`coordinates` gives a point (checked without
+    converting the numbers)."""
+    return F.coalesce(_coordinate_parts(c)[2], F.lit(False))
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:
