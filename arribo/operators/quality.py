@@ -164,6 +164,21 @@ def late_revisions(raw: DataFrame) -> DataFrame:
     return joined.where(earlier).select("source_file", "line_no", "year", "month_no", "file_year", "file_month_no")
 
 
+
+def file_load_summary(raw: DataFrame) -> DataFrame:
+    """Per landed file: rows, distinct line numbers (fewer than rows when
+    the file was loaded more than once), first and last load time, report
+    rows and their parsed visitor total."""
+    report = F.col("total").isNotNull() & F.col("iso_code").isNotNull()
+    return raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("line_no").alias("distinct_lines"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        F.count(F.when(report, 1)).alias("report_rows"),
+        F.sum(F.when(report, parse_grouped_int("total"))).cast("bigint").alias("total_visitors"),
+    )
+
 @F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode composed form (NFC) of each text; Spark has no built-in."""

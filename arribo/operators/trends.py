@@ -173,3 +173,19 @@ def total_quantiles_by_nationality(raw: DataFrame, accuracy: int = 10000) -> Dat
         F.percentile_approx("total", 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx("total", 0.9, accuracy).cast("int").alias("p90"),
     )
+
+
+def nationality_seasonality(raw: DataFrame) -> DataFrame:
+    """Visitors per nationality and calendar month over all years, and the
+    month's share of that nationality's visitors, in percent.
+
+    Report rows with a readable month count; nationality is compared as
+    stored (NULL is a group).  The share divides by a window sum over the
+    at most twelve monthly rows of each nationality, after aggregation.
+    """
+    rows = _report(raw, nationality=F.col("nationality"), month_no=month_number("month"), total=parse_grouped_int("total"))
+    monthly = rows.where(F.col("month_no").isNotNull()).groupBy("nationality", "month_no").agg(
+        F.sum("total").cast("bigint").alias("total_visitors")
+    )
+    whole = F.sum("total_visitors").over(Window.partitionBy("nationality"))
+    return monthly.withColumn("share_pct", F.try_divide(F.col("total_visitors") * F.lit(100.0), whole))

@@ -143,6 +143,11 @@ def nationality_map_points(spark: SparkSession, folder: str) -> DataFrame:
     return trends.nationality_map_points(_raw(spark, folder))
 
 
+def nationality_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors per nationality and calendar month, with the month's share."""
+    return trends.nationality_seasonality(_raw(spark, folder))
+
+
 def total_quantiles_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of totals per nationality."""
     return trends.total_quantiles_by_nationality(_raw(spark, folder))
@@ -315,6 +320,11 @@ def nationality_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.nationality_variants(_raw(spark, folder))
 
 
+def file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, reloads, load times and visitors per landed file."""
+    return quality.file_load_summary(_raw(spark, folder))
+
+
 def csv_header_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Header layout, data lines and short lines of each exported file."""
     return quality.csv_header_audit(read_table(spark, folder, CSV_LINES))
