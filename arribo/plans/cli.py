@@ -1,7 +1,7 @@
 """Command-line entry for the standalone jobs.
 
-    spark-submit -m arribo.plans.cli report --input <landed table or CSV folder>
-    python -m arribo.plans.cli clean-export --input ... --output <folder>
+    python -m arribo.plans.cli report --input <landed table or CSV folder>
+    spark-submit --py-files arribo.zip arribo/plans/cli.py clean-export --input ... --output <folder>
 
 Every job takes its input, output and thresholds as parameters.  Batch jobs
 print the schema, a preview and their report tables; streaming jobs run
@@ -61,9 +61,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
     parser.add_argument("--available-now", action="store_true", help="drain what is there, then stop")
     parser.add_argument("--refresh-seconds", type=float, default=5.0)
+    parser.add_argument("--state-partitions", type=int, default=64, help="state partitions of a new stream")
     args = parser.parse_args(argv)
 
     spark = build_session(f"arribo-{args.job}")
+    if args.job.startswith("stream-"):
+        # Fixed for the life of the checkpoint: one state partition per
+        # slice of the (few thousand) nationality keys.
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
     trigger = {"availableNow": True} if args.available_now else None
 
     if args.job == "explore":
@@ -75,10 +80,13 @@ def main(argv: list[str] | None = None) -> None:
         tables = jobs.arrivals_report(spark, _read(spark, args), int(args.threshold or jobs.REPORT_THRESHOLD), args.top or 10)
         _show({k: v for k, v in tables.items() if k != "cleaned"}, args.rows)
     elif args.job == "publish":
-        if args.servers:
-            sink = lambda m: write_topic(m, args.servers, args.topic or JSON_TOPIC)
-        else:
-            sink = lambda m: write_topic_files(m, args.output, args.topic or JSON_TOPIC)
+
+        def sink(messages: DataFrame) -> None:
+            if args.servers:
+                write_topic(messages, args.servers, args.topic or JSON_TOPIC)
+            else:
+                write_topic_files(messages, args.output, args.topic or JSON_TOPIC)
+
         jobs.publish(_read(spark, args), sink)
     elif args.job == "stream-counts":
         out = args.output or fresh_dir(spark, "stream-counts")
@@ -88,10 +96,15 @@ def main(argv: list[str] | None = None) -> None:
         query.awaitTermination()
     elif args.job == "stream-leaderboard":
         out = args.output or fresh_dir(spark, "stream-leaderboard")
-        query = jobs.stream_leaderboard(_messages(spark, args, JSON_TOPIC), f"{out}/checkpoint", trigger=trigger)
+        table = f"{out}/table"
+        query = jobs.stream_leaderboard(_messages(spark, args, JSON_TOPIC), f"{out}/checkpoint", table, trigger=trigger)
         k = args.top or 20
-        watch(query, lambda: jobs.leaderboard(spark.table(jobs.LEADERBOARD_TABLE), k).show(k, truncate=False),
-              args.refresh_seconds)
+
+        def refresh() -> None:
+            jobs.publish_live_table(spark, table)
+            spark.sql(jobs.live_leaderboard_sql(k=k)).show(k, truncate=False)
+
+        watch(query, refresh, args.refresh_seconds)
     elif args.job == "quarantine":
         clean, bad = quality.split_valid(quality.with_arrival_reasons(_read(spark, args)))
         write_csv(clean, f"{args.output}/clean")

@@ -32,7 +32,7 @@ from arribo.operators.profiling import describe, schema_report, summarize
 from arribo.operators.trends import count_by_year
 from arribo.sources.csv_files import write_csv
 from arribo.streaming.running import delimited_counts, json_running_sum
-from arribo.streaming.sinks import live_top, to_console, to_memory_table, to_snapshot_table
+from arribo.streaming.sinks import live_top, read_snapshot, to_console, to_memory_table, to_snapshot_table
 
 REPORT_THRESHOLD = 5000
 OUTLIER_THRESHOLD = 50000
@@ -184,6 +184,7 @@ def stream_delimited_counts(
 
 
 LEADERBOARD_TABLE = "top_paises"
+RUNNING_SUM_SCHEMA = "nationality string, total_visitantes bigint"
 
 
 def stream_leaderboard(
@@ -195,9 +196,10 @@ def stream_leaderboard(
 ) -> StreamingQuery:
     """Keep the running visitor sum per nationality from a JSON topic stream.
 
-    Without ``table_path`` the running table is the in-memory table
-    ``name`` (few groups only); with it, every micro-batch's table is
-    stored as a snapshot, so nothing of size is held on the driver.
+    With ``table_path`` every micro-batch's table is stored as a snapshot
+    and :func:`publish_live_table` names the newest one ``name``, so
+    nothing of size is held on the driver.  Without it the running table
+    is the in-memory table ``name``, which suits few groups only.
     """
     sums = json_running_sum(messages)
     if table_path is None:
@@ -205,7 +207,22 @@ def stream_leaderboard(
     return to_snapshot_table(sums, table_path, checkpoint, trigger)
 
 
+def publish_live_table(spark: SparkSession, table_path: str, name: str = LEADERBOARD_TABLE) -> DataFrame:
+    """Point the temporary view ``name`` at the newest snapshot of a running
+    table (empty before the first micro-batch) and return it."""
+    table = read_snapshot(spark, table_path, RUNNING_SUM_SCHEMA)
+    table.createOrReplaceTempView(name)
+    return table
+
+
 def leaderboard(table: DataFrame, k: int = 20) -> DataFrame:
     """Top ``k`` nationalities of a running-sum table."""
     return live_top(table, "total_visitantes", k, ties=["nationality"])
 
+
+def live_leaderboard_sql(name: str = LEADERBOARD_TABLE, k: int = 20) -> str:
+    """The periodic ranking query over the live table ``name``."""
+    return (
+        f"SELECT nationality, total_visitantes FROM {name} "
+        f"ORDER BY total_visitantes DESC NULLS LAST, nationality ASC NULLS LAST LIMIT {int(k)}"
+    )

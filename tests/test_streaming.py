@@ -134,3 +134,16 @@ def test_leaderboard_memory_table(spark, workdir):
     totals = [r["total_visitantes"] for r in live]
     non_null = [t for t in totals if t is not None]
     assert non_null == sorted(non_null, reverse=True)
+
+
+def test_leaderboard_snapshot_table_as_live_view(spark, workdir):
+    topic = os.path.join(workdir, "topic")
+    _stage(_land_in_parts(spark, "arrival_messages", os.path.join(workdir, "landed"), 2), topic)
+    table = os.path.join(workdir, "table")
+    assert jobs.publish_live_table(spark, table, "top_paises_empty").count() == 0
+    query = jobs.stream_leaderboard(read_topic_files(spark, topic), os.path.join(workdir, "ck"), table, trigger=AVAILABLE_NOW)
+    run_to_end(query)
+    jobs.publish_live_table(spark, table, "top_paises_view")
+    live = spark.sql(jobs.live_leaderboard_sql("top_paises_view", 20)).collect()
+    batch = jobs.leaderboard(running.json_running_sum(read_table(spark, data_dir("odd"), "arrival_messages")), 20).collect()
+    assert [tuple(r) for r in live] == [tuple(r) for r in batch]
