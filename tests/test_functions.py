@@ -23,6 +23,7 @@ from arribo.functions import (
     parse_iso_date,
     percentage,
 )
+from arribo.sources.topics import kafka_source_options
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "no-ansi"])
@@ -134,7 +135,7 @@ JSON = [
     '{"Nacionalidad":"Alfa","Total":7.5}',
     '{"Nacionalidad":"Alfa","Total":2147483648}',
     '{"Nacionalidad":"Zeta","Código Iso 3166":"008","Femenino":1,"Masculino":2,"Total":3,"Longitud":-7}',
-    '{"A\xc3\xb1o": "20',
+    '{"Año": "20',
     "",
     None,
     "[1, 2]",
@@ -143,8 +144,7 @@ JSON = [
 
 
 def test_decode_json(spark, ansi):
-    payloads = [p.encode("latin-1").decode("utf-8") if p and "\xc3" in p else p for p in JSON]
-    rows = _messages(spark, payloads).select(decode_json("value").alias("m")).select("m.*").collect()
+    rows = _messages(spark, JSON).select(decode_json("value").alias("m")).select("m.*").collect()
     assert (rows[0]["year"], rows[0]["nationality"], rows[0]["total"]) == (2019, "Alfa", 7)
     assert (rows[1]["year"], rows[1]["total"]) == (2019, None)
     assert (rows[2]["latitude"], rows[2]["total"]) == (4.5, None)
@@ -155,8 +155,7 @@ def test_decode_json(spark, ansi):
 
 
 def test_json_kinds(spark, ansi):
-    payloads = [p.encode("latin-1").decode("utf-8") if p and "\xc3" in p else p for p in JSON]
-    kinds = [r[0] for r in _messages(spark, payloads).select(json_payload_kind("value")).collect()]
+    kinds = [r[0] for r in _messages(spark, JSON).select(json_payload_kind("value")).collect()]
     assert kinds == ["ok", "bad_field", "ok", "bad_field", "bad_field", "ok", "malformed", "empty", "null", "malformed", "bad_field"]
 
 
@@ -168,3 +167,11 @@ def test_published_json_decodes_back(spark, ansi):
     out = raw.select(arrival_json_value().alias("value")).select(decode_json("value").alias("m")).select("m.*").collect()
     assert tuple(out[0]) == (2019, "Enero", "Alfa", "008", 30000, 0, None, 4.5, -74.25)
     assert tuple(out[1]) == (2020, None, None, None, 1, 2, 3, None, None)
+
+
+def test_kafka_subscription_options():
+    assert kafka_source_options("broker:9092", "ingresos_extranjeros") == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "ingresos_extranjeros",
+        "startingOffsets": "latest",
+    }
