@@ -2,12 +2,12 @@
 
 from arribo.functions.messages import (
     arrival_json_value,
-    decode_delimited,
-    decode_json,
-    delimited_payload_kind,
+    decode_delimited_messages,
+    decode_json_messages,
     encode_json,
-    json_payload_kind,
     payload_text,
+    with_delimited_kind,
+    with_json_kind,
 )
 from arribo.functions.parsing import (
     coordinates,
@@ -28,14 +28,12 @@ from arribo.functions.parsing import (
 __all__ = [
     "arrival_json_value",
     "coordinates",
-    "decode_delimited",
-    "decode_json",
-    "delimited_payload_kind",
+    "decode_delimited_messages",
+    "decode_json_messages",
     "encode_json",
     "is_valid_coordinates",
     "is_valid_iso_code",
     "is_valid_year",
-    "json_payload_kind",
     "month_number",
     "normalized_iso_code",
     "parse_count_or_zero",
@@ -46,4 +44,6 @@ __all__ = [
     "payload_text",
     "percentage",
     "strip_ws",
+    "with_delimited_kind",
+    "with_json_kind",
 ]

@@ -2,14 +2,16 @@
 
 Two message formats travel on the topics: JSON records and unquoted
 comma-delimited lines.  Only the binary ``value`` of a message is used.
-Decoders return structs of typed fields so a caller can flatten them with
-``select("m.*")``; a payload that does not decode gives NULL fields rather
-than an error, and its message is still counted by the aggregates.
+Decoders add typed fields to a DataFrame of messages; a payload that does
+not decode gives NULL fields rather than an error, and its message is still
+counted by the aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arribo.functions.parsing import coordinates, parse_count_or_zero, parse_int
@@ -31,10 +33,27 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 # --- JSON --------------------------------------------------------------------
+#
+# Decoders parse each payload once, in a projection of its own, and read the
+# fields from that parsed column in the next one.  Reading fields straight
+# off ``from_json(...)`` inside one projection would let Spark's JSON
+# optimisation split the parse into one parse per field, and a parse used
+# inside later CASE branches is not shared between them.
+
+_RECORD = "_record"
+_PAYLOAD = "_payload"
+_PARSED = "_parsed"
+_FIELDS = "_fields"
+
+
+def parse_json_record(value: Column | str = "value") -> Column:
+    """The payload parsed against the message schema (a struct keyed by the
+    message's own key names)."""
+    return F.from_json(payload_text(value), JSON_MESSAGE_SCHEMA)
 
 
-def decode_json(value: Column | str = "value") -> Column:
-    """Struct of the decoded JSON record, in the library's column names.
+def json_record_fields(record: Column) -> list[Column]:
+    """Typed fields, in the library's column names, of a parsed record.
 
     ``year`` is the ``Año`` value when it is a JSON integer or a string of
     digits within the 32-bit range; counts are JSON integers in range; the
@@ -42,47 +61,58 @@ def decode_json(value: Column | str = "value") -> Column:
     type are NULL; extra keys are ignored; an empty, cut-short or otherwise
     unparsable payload gives NULL in every field.
     """
-    d = F.from_json(payload_text(value), JSON_MESSAGE_SCHEMA)
-    year_text = d["Año"]
-    return F.struct(
+    year_text = record["Año"]
+    return [
         F.when(year_text.rlike(r"^[0-9]+$"), year_text.try_cast("int")).alias("year"),
-        d["Mes"].alias("month"),
-        d["Nacionalidad"].alias("nationality"),
-        F.coalesce(d["Codigo Iso 3166"], d["Código Iso 3166"]).alias("iso_code"),
-        d["Femenino"].alias("female"),
-        d["Masculino"].alias("male"),
-        d["Total"].alias("total"),
-        d["Latitud"].alias("latitude"),
-        d["Longitud"].alias("longitude"),
-    )
+        record["Mes"].alias("month"),
+        record["Nacionalidad"].alias("nationality"),
+        F.coalesce(record["Codigo Iso 3166"], record["Código Iso 3166"]).alias("iso_code"),
+        record["Femenino"].alias("female"),
+        record["Masculino"].alias("male"),
+        record["Total"].alias("total"),
+        record["Latitud"].alias("latitude"),
+        record["Longitud"].alias("longitude"),
+    ]
+
 
+def decode_json_messages(messages: DataFrame, keep: Sequence[str] = (), value: str = "value") -> DataFrame:
+    """``keep`` columns and the decoded fields of every JSON message."""
+    parsed = messages.select(*keep, parse_json_record(value).alias(_RECORD))
+    return parsed.select(*keep, *json_record_fields(F.col(_RECORD)))
 
-def _is_json_int32(field) -> Column:
+
+def _is_json_int32(field: Column) -> Column:
     return (F.schema_of_variant(field) == "BIGINT") & F.try_variant_get(field, "$", "int").isNotNull()
 
 
-def json_payload_kind(value: Column | str = "value") -> Column:
-    """Decoding outcome of a JSON payload, the first that applies:
-    ``null``, ``empty`` (zero bytes), ``malformed`` (not one JSON object),
-    ``bad_field`` (a count key present but not a JSON integer within the
-    32-bit range), ``ok``."""
-    value = _col(value)
-    text = payload_text(value)
-    parsed = F.try_parse_json(text)
-    is_object = F.regexp_replace(text, r"^\s+", "").startswith("{")
+def json_payload_kind(payload: Column, parsed: Column) -> Column:
+    """Decoding outcome of a JSON payload given its variant parse, the first
+    that applies: ``null``, ``empty`` (zero bytes), ``malformed`` (not one
+    JSON object), ``bad_field`` (a count key present but not a JSON integer
+    within the 32-bit range), ``ok``."""
+    is_object = F.regexp_replace(payload_text(payload), r"^\s+", "").startswith("{")
     bad_field = F.lit(False)
     for key in JSON_COUNT_KEYS:
         field = F.try_variant_get(parsed, f"$.{key}", "variant")
         bad_field = bad_field | (field.isNotNull() & ~F.coalesce(_is_json_int32(field), F.lit(False)))
     return (
-        F.when(value.isNull(), "null")
-        .when(F.octet_length(value) == 0, "empty")
+        F.when(payload.isNull(), "null")
+        .when(F.octet_length(payload) == 0, "empty")
         .when(parsed.isNull() | ~is_object, "malformed")
         .when(bad_field, "bad_field")
         .otherwise("ok")
     )
 
 
+def with_json_kind(messages: DataFrame, keep: Sequence[str] = (), value: str = "value") -> DataFrame:
+    """``keep`` columns and the decoding outcome (``kind``) of every JSON
+    message."""
+    parsed = messages.select(
+        *keep, F.col(value).alias(_PAYLOAD), F.try_parse_json(payload_text(value)).alias(_PARSED)
+    )
+    return parsed.select(*keep, json_payload_kind(F.col(_PAYLOAD), F.col(_PARSED)).alias("kind"))
+
+
 def encode_json(df_columns: dict[str, Column]) -> Column:
     """UTF-8 JSON object of the given key -> column mapping, NULL written as
     JSON null, as a binary message value."""
@@ -131,8 +161,8 @@ def delimited_fields(value: Column | str = "value") -> Column:
     return F.split(payload_text(value), ",")
 
 
-def decode_delimited(value: Column | str = "value") -> Column:
-    """Struct of the seven positional fields of a delimited message.
+def delimited_record_fields(fields: Column) -> list[Column]:
+    """The seven positional fields of a split delimited message.
 
     A missing field is NULL, fields after the seventh are ignored and an
     empty field stays the empty string; text is not trimmed.  The counts are
@@ -140,34 +170,43 @@ def decode_delimited(value: Column | str = "value") -> Column:
     sign and digits within the 32-bit range.  A NULL payload gives seven
     NULLs.
     """
-    parts = delimited_fields(value)
-    fields = []
+    out = []
     for i, name in enumerate(DELIMITED_FIELDS):
-        field = F.get(parts, i)
+        field = F.get(fields, i)
         if name in DELIMITED_COUNT_FIELDS:
             field = parse_int(field)
-        fields.append(field.alias(name))
-    return F.struct(*fields)
-
-
-def delimited_payload_kind(value: Column | str = "value") -> Column:
-    """Decoding outcome of a delimited payload, the first that applies:
-    ``null``, ``empty``, ``short`` (fewer than seven fields), ``long`` (more
-    than seven), ``bad_count`` (a non-empty count field that is not an
-    integer within the 32-bit range), ``ok``."""
-    value = _col(value)
-    parts = delimited_fields(value)
-    n = F.size(parts)
+        out.append(field.alias(name))
+    return out
+
+
+def decode_delimited_messages(messages: DataFrame, keep: Sequence[str] = (), value: str = "value") -> DataFrame:
+    """``keep`` columns and the seven fields of every delimited message."""
+    split = messages.select(*keep, delimited_fields(value).alias(_FIELDS))
+    return split.select(*keep, *delimited_record_fields(F.col(_FIELDS)))
+
+
+def delimited_payload_kind(payload: Column, fields: Column) -> Column:
+    """Decoding outcome of a delimited payload given its split fields, the
+    first that applies: ``null``, ``empty``, ``short`` (fewer than seven
+    fields), ``long`` (more than seven), ``bad_count`` (a non-empty count
+    field that is not an integer within the 32-bit range), ``ok``."""
+    n = F.size(fields)
     bad = F.lit(False)
     for i in (4, 5, 6):
-        field = F.get(parts, i)
+        field = F.get(fields, i)
         bad = bad | ((field != "") & parse_int(field).isNull())
     return (
-        F.when(value.isNull(), "null")
-        .when(F.octet_length(value) == 0, "empty")
+        F.when(payload.isNull(), "null")
+        .when(F.octet_length(payload) == 0, "empty")
         .when(n < 7, "short")
         .when(n > 7, "long")
         .when(bad, "bad_count")
         .otherwise("ok")
     )
 
+
+def with_delimited_kind(messages: DataFrame, keep: Sequence[str] = (), value: str = "value") -> DataFrame:
+    """``keep`` columns and the decoding outcome (``kind``) of every
+    delimited message."""
+    split = messages.select(*keep, F.col(value).alias(_PAYLOAD), delimited_fields(value).alias(_FIELDS))
+    return split.select(*keep, delimited_payload_kind(F.col(_PAYLOAD), F.col(_FIELDS)).alias("kind"))

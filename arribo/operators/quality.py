@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arribo.functions.messages import delimited_payload_kind, json_payload_kind
+from arribo.functions.messages import with_delimited_kind, with_json_kind
 from arribo.functions.parsing import (
     is_valid_coordinates,
     is_valid_iso_code,
@@ -292,20 +292,20 @@ def csv_header_audit(lines: DataFrame) -> DataFrame:
 # --- messages -------------------------------------------------------------
 
 
-def message_kinds(messages: DataFrame, kind: Column) -> DataFrame:
-    """Messages per topic and decoding outcome."""
-    return messages.groupBy("topic", kind.alias("kind")).agg(F.count(F.lit(1)).alias("messages"))
+def message_kinds(classified: DataFrame) -> DataFrame:
+    """Messages per topic and decoding outcome (``kind``)."""
+    return classified.groupBy("topic", "kind").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def json_message_kinds(messages: DataFrame) -> DataFrame:
     """Outcome counts of a JSON topic: null, empty, malformed, bad_field, ok."""
-    return message_kinds(messages, json_payload_kind("value"))
+    return message_kinds(with_json_kind(messages, ["topic"]))
 
 
 def delimited_message_kinds(messages: DataFrame) -> DataFrame:
     """Outcome counts of a delimited topic: null, empty, short, long,
     bad_count, ok."""
-    return message_kinds(messages, delimited_payload_kind("value"))
+    return message_kinds(with_delimited_kind(messages, ["topic"]))
 
 
 def late_messages(messages: DataFrame, block_size: int = 1 << 20) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arribo.functions.messages import decode_delimited, decode_json
+from arribo.functions.messages import decode_delimited_messages, decode_json_messages
 from arribo.functions.parsing import parse_count_or_zero, percentage
 from arribo.operators import analysis, cleaning, curation, profiling, quality, trends
 from arribo.plans import jobs
@@ -359,16 +359,12 @@ def arrivals_period_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON message decoded into typed fields."""
-    messages = read_table(spark, folder, JSON_MESSAGES)
-    return messages.select("partition", "offset", decode_json("value").alias("m")).select("partition", "offset", "m.*")
+    return decode_json_messages(read_table(spark, folder, JSON_MESSAGES), ["partition", "offset"])
 
 
 def delimited_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every delimited message decoded into seven fields."""
-    messages = read_table(spark, folder, DELIMITED_MESSAGES)
-    return messages.select("partition", "offset", decode_delimited("value").alias("m")).select(
-        "partition", "offset", "m.*"
-    )
+    return decode_delimited_messages(read_table(spark, folder, DELIMITED_MESSAGES), ["partition", "offset"])
 
 
 # --- streams --------------------------------------------------------------------------------

@@ -13,21 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arribo.functions.messages import decode_delimited, decode_json, delimited_fields
+from arribo.functions.messages import decode_delimited_messages, decode_json_messages, delimited_fields
 
 
 def decoded_json_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, timestamp and the decoded JSON fields."""
-    return messages.select("partition", "offset", "timestamp", decode_json("value").alias("m")).select(
-        "partition", "offset", "timestamp", "m.*"
-    )
+    return decode_json_messages(messages, ["partition", "offset", "timestamp"])
 
 
 def decoded_delimited_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, timestamp and the seven delimited fields."""
-    return messages.select("partition", "offset", "timestamp", decode_delimited("value").alias("m")).select(
-        "partition", "offset", "timestamp", "m.*"
-    )
+    return decode_delimited_messages(messages, ["partition", "offset", "timestamp"])
 
 
 def delimited_counts(messages: DataFrame) -> DataFrame:
@@ -40,8 +36,7 @@ def delimited_counts(messages: DataFrame) -> DataFrame:
 def json_running_sum(messages: DataFrame) -> DataFrame:
     """All-time sum of ``Total`` per nationality as ``total_visitantes``;
     NULL for a group whose totals are all NULL.  Every message counts."""
-    m = decode_json("value")
-    rows = messages.select(m["nationality"].alias("nationality"), m["total"].alias("total"))
+    rows = decode_json_messages(messages).select("nationality", "total")
     return rows.groupBy("nationality").agg(F.sum("total").cast("bigint").alias("total_visitantes"))
 
 
@@ -55,8 +50,7 @@ def distinct_payload_totals(messages: DataFrame) -> DataFrame:
     """
     digest = F.sha2(F.col("value"), 256).alias("payload_digest")
     unique = messages.select("value", digest).dropDuplicates(["payload_digest"])
-    m = decode_json("value")
-    rows = unique.select(m["nationality"].alias("nationality"), m["total"].alias("total"))
+    rows = decode_json_messages(unique).select("nationality", "total")
     return rows.groupBy("nationality").agg(
         F.sum("total").cast("bigint").alias("total_visitantes"),
         F.count(F.lit(1)).alias("payloads"),

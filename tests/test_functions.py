@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from arribo.functions import (
     arrival_json_value,
     coordinates,
-    decode_delimited,
-    decode_json,
-    delimited_payload_kind,
-    json_payload_kind,
+    decode_delimited_messages,
+    decode_json_messages,
     month_number,
     normalized_iso_code,
     parse_count_or_zero,
@@ -22,6 +20,8 @@ from arribo.functions import (
     parse_int,
     parse_iso_date,
     percentage,
+    with_delimited_kind,
+    with_json_kind,
 )
 from arribo.sources.topics import kafka_source_options
 
@@ -110,7 +110,7 @@ def _messages(spark, payloads):
 
 
 def test_decode_delimited(spark, ansi):
-    rows = _messages(spark, DELIMITED).select(decode_delimited("value").alias("m")).select("m.*").collect()
+    rows = decode_delimited_messages(_messages(spark, DELIMITED), ["i"]).orderBy("i").drop("i").collect()
     assert tuple(rows[0]) == ("2019", "Enero", "Alfa", "101", 3, 4, 7)
     assert tuple(rows[1]) == ("2019", "Enero", "Alfa", None, None, None, None)
     assert tuple(rows[2]) == ("2019", "Enero", "Alfa", "101", 3, 4, 7)
@@ -123,7 +123,7 @@ def test_decode_delimited(spark, ansi):
 
 
 def test_delimited_kinds(spark, ansi):
-    kinds = [r[0] for r in _messages(spark, DELIMITED).select(delimited_payload_kind("value")).collect()]
+    kinds = [r["kind"] for r in with_delimited_kind(_messages(spark, DELIMITED), ["i"]).orderBy("i").collect()]
     assert kinds == ["ok", "short", "long", "ok", "long", "ok", "bad_count", "null", "empty"]
 
 
@@ -144,7 +144,7 @@ JSON = [
 
 
 def test_decode_json(spark, ansi):
-    rows = _messages(spark, JSON).select(decode_json("value").alias("m")).select("m.*").collect()
+    rows = decode_json_messages(_messages(spark, JSON), ["i"]).orderBy("i").drop("i").collect()
     assert (rows[0]["year"], rows[0]["nationality"], rows[0]["total"]) == (2019, "Alfa", 7)
     assert (rows[1]["year"], rows[1]["total"]) == (2019, None)
     assert (rows[2]["latitude"], rows[2]["total"]) == (4.5, None)
@@ -155,7 +155,7 @@ def test_decode_json(spark, ansi):
 
 
 def test_json_kinds(spark, ansi):
-    kinds = [r[0] for r in _messages(spark, JSON).select(json_payload_kind("value")).collect()]
+    kinds = [r["kind"] for r in with_json_kind(_messages(spark, JSON), ["i"]).orderBy("i").collect()]
     assert kinds == ["ok", "bad_field", "ok", "bad_field", "bad_field", "ok", "malformed", "empty", "null", "malformed", "bad_field"]
 
 
@@ -164,7 +164,8 @@ def test_published_json_decodes_back(spark, ansi):
         [("2019", "Enero", "Alfa", "008", "30,000", None, "n/a", "4.5, -74.25"), ("2020", None, None, None, "1", "2", "3", "(1, 2)")],
         "year string, month string, nationality string, iso_code string, female string, male string, total string, lat_lon string",
     )
-    out = raw.select(arrival_json_value().alias("value")).select(decode_json("value").alias("m")).select("m.*").collect()
+    messages = raw.select(F.monotonically_increasing_id().alias("i"), arrival_json_value().alias("value"))
+    out = decode_json_messages(messages, ["i"]).orderBy("i").drop("i").collect()
     assert tuple(out[0]) == (2019, "Enero", "Alfa", "008", 30000, 0, None, 4.5, -74.25)
     assert tuple(out[1]) == (2020, None, None, None, 1, 2, 3, None, None)
 
