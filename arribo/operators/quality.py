@@ -67,16 +67,28 @@ def with_arrival_reasons(raw: DataFrame, name: str = "reasons") -> DataFrame:
     return raw.withColumn(name, _reasons(arrival_checks()))
 
 
-def split_valid(df: DataFrame, reasons: str = "reasons") -> tuple[DataFrame, DataFrame]:
-    """(passing rows without the reasons column, failing rows with it);
-    every row lands in exactly one of the two."""
-    failing = F.size(reasons) > 0
-    return df.where(~failing).drop(reasons), df.where(failing)
+def _any_failed(checks: list[tuple[str, Column]]) -> Column:
+    failed = F.lit(False)
+    for _, check in checks:
+        failed = failed | check
+    return F.coalesce(failed, F.lit(True))
+
+
+def split_valid(raw: DataFrame, reasons: str = "reasons") -> tuple[DataFrame, DataFrame]:
+    """(passing rows, failing rows with the array of failed check names);
+    every row lands in exactly one of the two.
+
+    Rows are split on a plain OR of the checks, so the array of reasons is
+    built only for the failing rows.
+    """
+    failed = _any_failed(arrival_checks())
+    bad = raw.where(failed).withColumn(reasons, _reasons(arrival_checks()))
+    return raw.where(~failed), bad
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Rows failing at least one check: source_file, line_no and reasons."""
-    _, bad = split_valid(with_arrival_reasons(raw))
+    _, bad = split_valid(raw)
     return bad.select("source_file", "line_no", "reasons")
 
 

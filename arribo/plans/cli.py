@@ -106,7 +106,7 @@ def main(argv: list[str] | None = None) -> None:
 
         watch(query, refresh, args.refresh_seconds)
     elif args.job == "quarantine":
-        clean, bad = quality.split_valid(quality.with_arrival_reasons(_read(spark, args)))
+        clean, bad = quality.split_valid(_read(spark, args))
         write_csv(clean, f"{args.output}/clean")
         bad.write.mode("errorifexists").parquet(f"{args.output}/quarantine")
     elif args.job == "dedup":

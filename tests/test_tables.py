@@ -130,3 +130,15 @@ def test_quantiles_by_nationality_within_rank_error(spark):
             target = -(-int(p * n * 1000000) // 1000000)
             lo, hi = max(1, int(target - 0.01 * n)), min(n, int(target + 0.01 * n))
             assert got[nationality][name] in {values[i - 1] for i in range(lo, hi + 1)}
+
+
+def test_every_row_lands_in_clean_or_quarantine(spark):
+    from arribo.operators import quality
+
+    raw = read_table(spark, data_dir("odd"), "arrivals_raw")
+    clean, bad = quality.split_valid(raw)
+    assert clean.count() + bad.count() == raw.count()
+    assert clean.exceptAll(raw).count() == 0
+    assert bad.where(F.size("reasons") == 0).count() == 0
+    with_reasons = quality.with_arrival_reasons(raw)
+    assert with_reasons.where(F.size("reasons") == 0).count() == clean.count()
