@@ -11,6 +11,7 @@ original analysis used (5,000 and 50,000 visitors, top 10 and top 20).
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -94,9 +95,9 @@ def clean_export(
     When ``out_dir`` is given, three CSV tables are written under it, each
     failing if it exists: ``cleaned``, ``outliers`` (total above
     ``threshold``) and ``sorted`` (by total descending, globally ordered
-    across part files).  The exports read the landed parquet again rather
-    than caching the cleaned table, which at scale costs less than
-    spilling a cache of the whole table.
+    across part files).  The exports run as concurrent jobs that each read
+    the landed parquet again rather than caching the cleaned table, which
+    at scale costs less than spilling a cache of the whole table.
     """
     cleaned = clean_for_export(raw)
     tables = {
@@ -109,8 +110,15 @@ def clean_export(
         "count_by_nationality": count_by(raw, ["nationality"]),
     }
     if out_dir:
-        for name in ("cleaned", "outliers", "sorted"):
-            write_csv(tables[name], f"{out_dir.rstrip('/')}/{name}")
+        # The three exports are independent jobs; submitting them together
+        # lets one job's tasks fill the slots another leaves idle.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            writes = [
+                pool.submit(write_csv, tables[name], f"{out_dir.rstrip('/')}/{name}")
+                for name in ("cleaned", "outliers", "sorted")
+            ]
+            for done in writes:
+                done.result()
     return tables
 
 
