@@ -239,9 +239,11 @@ def valued_periods_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrivals_publish_json(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every raw row as a JSON message to a new landed topic folder;
-    the messages with their source line."""
+    the published messages, read back with their source line."""
     out = fresh_dir(spark, "arrivals-topic")
-    return jobs.publish(_raw(spark, folder), lambda m: write_topic_files(m, out, JSON_TOPIC))
+    lineage = ["source_file", "line_no"]
+    jobs.publish(_raw(spark, folder), lambda m: write_topic_files(m, out, JSON_TOPIC, carry=lineage))
+    return spark.read.parquet(out).select(*lineage, "value")
 
 
 def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ package that matches the cluster's Spark version on the classpath.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,11 +77,13 @@ def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def write_topic_files(df: DataFrame, path: str, topic: str) -> None:
+def write_topic_files(df: DataFrame, path: str, topic: str, carry: Sequence[str] = ()) -> None:
     """Land the binary ``value`` of each row as a message file in ``path``.
 
     Messages get the topic name and the write time; the Kafka offset of a
-    landed message is unknown, so partition and offset stay NULL.
+    landed message is unknown, so partition and offset stay NULL.  ``carry``
+    columns (for instance the source line) are stored next to the message
+    for tracing; topic readers ignore them.
     """
     out = df.select(
         F.lit(None).cast("binary").alias("key"),
@@ -91,5 +93,6 @@ def write_topic_files(df: DataFrame, path: str, topic: str) -> None:
         F.lit(None).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        *carry,
     )
     out.write.mode("append").parquet(path)
