@@ -140,3 +140,15 @@ def test_every_row_lands_in_clean_or_quarantine(spark):
     assert bad.where(F.size("reasons") == 0).count() == 0
     with_reasons = quality.with_arrival_reasons(raw)
     assert with_reasons.where(F.size("reasons") == 0).count() == clean.count()
+
+
+def test_late_messages_same_for_any_block_size(spark):
+    cols = ["topic", "partition", "offset", "timestamp"]
+    folder = data_dir("odd")
+    messages = read_table(spark, folder, "arrival_messages").select(*cols).unionByName(
+        read_table(spark, folder, "arrival_lines").select(*cols)
+    )
+    whole = _sorted_rows(quality.late_messages(messages))
+    for block in (1, 7, 64):
+        assert _sorted_rows(quality.late_messages(messages, block_size=block)) == whole, block
+    assert any(r[3] > 0 for r in whole)
