@@ -113,10 +113,10 @@ def with_json_kind(messages: DataFrame, keep: Sequence[str] = (), value: str = "
     return parsed.select(*keep, json_payload_kind(F.col(_PAYLOAD), F.col(_PARSED)).alias("kind"))
 
 
-def encode_json(df_columns: dict[str, Column]) -> Column:
+def encode_json(fields: dict[str, Column]) -> Column:
     """UTF-8 JSON object of the given key -> column mapping, NULL written as
     JSON null, as a binary message value."""
-    body = F.struct(*[c.alias(k) for k, c in df_columns.items()])
+    body = F.struct(*[c.alias(k) for k, c in fields.items()])
     return F.to_json(body, {"ignoreNullFields": "false"}).cast("binary")
 
 
