@@ -1,4 +1,4 @@
-"""Sinks and drivers for streaming queries.
+"""Sinks and runners for streaming queries.
 
 - :func:`to_console` prints the whole running table after every
   micro-batch.
