@@ -59,12 +59,14 @@ def to_snapshot_table(
 ) -> StreamingQuery:
     """Write the whole aggregate after every micro-batch as a new snapshot
     folder ``path/epoch=<batch>-<attempt>``; ``echo`` is called with each
-    batch's table (for instance to print it)."""
+    snapshot as written (for instance to print it), so the micro-batch is
+    not computed a second time."""
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{path}/epoch={batch_id:012d}-{uuid.uuid4().hex}")
+        target = f"{path}/epoch={batch_id:012d}-{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(target)
         if echo is not None:
-            echo(batch)
+            echo(batch.sparkSession.read.parquet(target))
 
     return _writer(sdf, "complete", checkpoint, trigger).foreachBatch(write_snapshot).start()
 
