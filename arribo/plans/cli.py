@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arribo.operators import curation, quality
 from arribo.plans import jobs
 from arribo.session import build_session, fresh_dir
-from arribo.sources.csv_files import read_csv_by_header, write_csv
+from arribo.sources.csv_files import read_csv_by_header
 from arribo.sources.topics import read_topic, read_topic_files, write_topic, write_topic_files
 from arribo.schema import DELIMITED_TOPIC, JSON_TOPIC
 from arribo.streaming.sinks import watch
@@ -107,7 +107,7 @@ def main(argv: list[str] | None = None) -> None:
         watch(query, refresh, args.refresh_seconds)
     elif args.job == "quarantine":
         clean, bad = quality.split_valid(_read(spark, args))
-        write_csv(clean, f"{args.output}/clean")
+        clean.write.mode("errorifexists").parquet(f"{args.output}/clean")
         bad.write.mode("errorifexists").parquet(f"{args.output}/quarantine")
     elif args.job == "dedup":
         quality.dedup_rows(_read(spark, args)).write.mode("errorifexists").parquet(args.output)
