@@ -191,6 +191,7 @@ def file_load_summary(raw: DataFrame) -> DataFrame:
         F.sum(F.when(report, parse_grouped_int("total"))).cast("bigint").alias("total_visitors"),
     )
 
+
 @F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode composed form (NFC) of each text; Spark has no built-in."""
@@ -245,11 +246,6 @@ def valued_period_failures(periods: DataFrame) -> DataFrame:
 
 # --- CSV files ------------------------------------------------------------
 
-# A double-quoted field ("" inside is a quote); an unclosed quote runs to the
-# end of the line.
-_QUOTED_FIELD = r'"([^"]|"")*("|$)'
-
-
 def _strip_line(line: Column) -> Column:
     return F.regexp_replace(line, r"\r$", "")
 
@@ -263,9 +259,17 @@ def header_fields(line: Column) -> Column:
 
 def csv_field_count(line: Column) -> Column:
     """Number of fields of a CSV line, splitting only at commas outside
-    double quotes."""
-    unquoted = F.regexp_replace(_strip_line(line), _QUOTED_FIELD, "")
-    return F.length(unquoted) - F.length(F.translate(unquoted, ",", "")) + F.lit(1)
+    double quotes.
+
+    The line is cut at every double quote: pieces at even positions lie
+    outside quotes (a doubled quote inside a field leaves an empty outside
+    piece, and an unclosed quote keeps the rest of the line inside), so the
+    commas of those pieces separate fields.  No regular expression is
+    involved, so very long fields cost no stack.
+    """
+    pieces = F.split(_strip_line(line), '"')
+    outside = F.array_join(F.filter(pieces, lambda piece, i: i % 2 == 0), "")
+    return F.length(outside) - F.length(F.translate(outside, ",", "")) + F.lit(1)
 
 
 def csv_header_audit(lines: DataFrame) -> DataFrame:

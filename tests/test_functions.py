@@ -176,3 +176,15 @@ def test_kafka_subscription_options():
         "subscribe": "ingresos_extranjeros",
         "startingOffsets": "latest",
     }
+
+
+def test_csv_field_count_handles_quotes_and_long_fields(spark):
+    from arribo.operators.quality import csv_field_count
+
+    # Made-up lines: a very long quoted field full of escaped quotes, an
+    # unclosed quote, a doubled quote and a trailing carriage return.
+    long_field = '"' + ('ab,"",' * 40000) + '"'
+    lines = ["a," + long_field + ",c", 'x,"un,closed', '1,"a""b",3', "1,2,3\r", ""]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, line string")
+    got = [r[0] for r in df.orderBy("i").select(csv_field_count(F.col("line"))).collect()]
+    assert got == [3, 2, 3, 3, 1]
