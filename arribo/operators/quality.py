@@ -123,6 +123,31 @@ def iso_code_conflicts(raw: DataFrame) -> DataFrame:
     return per.where(F.size("codes") >= 2)
 
 
+def nationality_codes(raw: DataFrame) -> DataFrame:
+    """Per non-NULL nationality (as stored): the zero-padded valid country
+    code carried by most of its rows (ties to the smallest code), the rows
+    with a valid code, and the share of them carrying that code, in percent.
+
+    Rows are counted per (nationality, code) with partial aggregation; the
+    winner per nationality is the minimum of (-rows, code) over those small
+    counts.
+    """
+    rows = raw.select("nationality", normalized_iso_code("iso_code").alias("code")).where(
+        F.col("nationality").isNotNull() & F.col("code").isNotNull()
+    )
+    per_code = rows.groupBy("nationality", "code").agg(F.count(F.lit(1)).alias("n"))
+    best = per_code.groupBy("nationality").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_n"), "code")).alias("best"),
+        F.sum("n").cast("bigint").alias("rows"),
+    )
+    return best.select(
+        "nationality",
+        F.col("best.code").alias("code"),
+        "rows",
+        (F.lit(-100.0) * F.col("best.neg_n") / F.col("rows")).alias("share_pct"),
+    )
+
+
 def count_mismatch_rows(raw: DataFrame) -> DataFrame:
     """Rows whose female, male and unspecified counts do not add up to the
     total.  A row is checked when female, male and total parse and the

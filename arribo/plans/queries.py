@@ -307,6 +307,11 @@ def iso_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.iso_code_conflicts(_raw(spark, folder))
 
 
+def nationality_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The country code each nationality carries most often."""
+    return quality.nationality_codes(_raw(spark, folder))
+
+
 def count_mismatch_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose counts do not add up to the total."""
     return quality.count_mismatch_rows(_raw(spark, folder))
