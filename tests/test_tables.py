@@ -152,3 +152,12 @@ def test_late_messages_same_for_any_block_size(spark):
     for block in (1, 7, 64):
         assert _sorted_rows(quality.late_messages(messages, block_size=block)) == whole, block
     assert any(r[3] > 0 for r in whole)
+
+
+def test_preview_rows_are_unchanged_raw_rows(spark):
+    for dataset in ("sf0.001", "odd"):
+        raw = read_table(spark, data_dir(dataset), "arrivals_raw")
+        shown = queries.preview_rows(spark, data_dir(dataset))
+        assert shown.schema == raw.schema
+        assert shown.count() == min(20, raw.count())
+        assert shown.exceptAll(raw).count() == 0
