@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arribo.functions.parsing import (
@@ -133,17 +133,18 @@ def report_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_for_export(raw: DataFrame) -> DataFrame:
+def clean_for_export(raw: DataFrame, total: Column | None = None) -> DataFrame:
     """The cleaned export table: fill, then parse, then derive.
 
     Every row is kept.  Missing female, male and total counts become 0, the
     rest are parsed after deleting commas (unparsable ones NULL, never 0);
     the year is parsed without the fill; a missing unspecified count becomes
     ``Desconocido`` and stays text; ``female_pct`` is the unrounded female
-    share of the total in percent.
+    share of the total in percent.  ``total`` may pass an already parsed
+    total column of ``raw``.
     """
     female = parse_count_or_zero("female")
-    total = parse_count_or_zero("total")
+    total = parse_count_or_zero("total") if total is None else total
     return raw.select(
         "source_file",
         "line_no",
@@ -159,3 +160,18 @@ def clean_for_export(raw: DataFrame) -> DataFrame:
         percentage(female, total).alias("female_pct"),
     )
 
+
+
+def sorted_for_export(raw: DataFrame) -> DataFrame:
+    """The cleaned export table ordered by total descending (NULL last),
+    ties by source_file and line_no.
+
+    Only the sort key is parsed before the range-partitioned sort; the
+    other columns are cleaned after it, in the sorted partitions.  Spark's
+    range partitioner evaluates its input once more to sample the keys, so
+    this keeps that extra pass down to one parsed column.
+    """
+    keyed = raw.withColumn("_sort_total", parse_count_or_zero("total"))
+    key = F.col("_sort_total").desc_nulls_last()
+    ordered = keyed.orderBy(key, F.col("source_file").asc_nulls_last(), F.col("line_no").asc_nulls_last())
+    return clean_for_export(ordered, total=F.col("_sort_total"))

@@ -28,7 +28,7 @@ from arribo.operators.analysis import (
     top_groups,
     top_rows,
 )
-from arribo.operators.cleaning import clean_for_export, report_rows
+from arribo.operators.cleaning import clean_for_export, report_rows, sorted_for_export
 from arribo.operators.profiling import describe, schema_report, summarize
 from arribo.operators.trends import count_by_year
 from arribo.sources.csv_files import write_csv
@@ -105,7 +105,7 @@ def clean_export(
         "preview": preview(raw, 5),
         "cleaned": cleaned,
         "outliers": outliers(cleaned, "total", threshold),
-        "sorted": sort_by(cleaned, "total", ties=["source_file", "line_no"]),
+        "sorted": sorted_for_export(raw),
         "describe": describe(cleaned, EXPORT_STATS),
         "count_by_nationality": count_by(raw, ["nationality"]),
     }

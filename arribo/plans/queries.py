@@ -85,8 +85,7 @@ def top_nationalities_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_by_total_desc(spark: SparkSession, folder: str) -> DataFrame:
     """The whole export-cleaned table by total, largest first."""
-    cleaned = cleaning.clean_for_export(_raw(spark, folder))
-    return analysis.sort_by(cleaned, "total", ties=["source_file", "line_no"])
+    return cleaning.sorted_for_export(_raw(spark, folder))
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
