@@ -39,7 +39,10 @@ def _show(tables: dict[str, DataFrame], rows: int) -> None:
 
 def _messages(spark: SparkSession, args, topic: str) -> DataFrame:
     if args.servers:
-        return read_topic(spark, args.servers, args.topic or topic, args.starting_offsets)
+        return read_topic(
+            spark, args.servers, args.topic or topic, args.starting_offsets,
+            max_offsets_per_trigger=args.max_offsets_per_trigger,
+        )
     return read_topic_files(spark, args.input, args.max_files_per_trigger)
 
 
@@ -59,6 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", help="Kafka topic name")
     parser.add_argument("--starting-offsets", default="latest")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--max-offsets-per-trigger", type=int, default=None)
     parser.add_argument("--available-now", action="store_true", help="drain what is there, then stop")
     parser.add_argument("--refresh-seconds", type=float, default=5.0)
     parser.add_argument("--state-partitions", type=int, default=64, help="state partitions of a new stream")

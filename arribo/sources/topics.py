@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 from arribo.schema import TOPIC_SCHEMA
 
 
-def kafka_source_options(servers: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
-    """Options of a Kafka subscription to one topic."""
-    return {
+def kafka_source_options(
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+) -> dict[str, str]:
+    """Options of a Kafka subscription to one topic.  ``max_offsets_per_trigger``
+    caps the messages of one micro-batch, which bounds every task of it."""
+    options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
     }
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
 
 
 def read_topic(
@@ -31,11 +40,13 @@ def read_topic(
     topic: str,
     starting_offsets: str = "latest",
     options: Mapping[str, str] | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic as a stream of (key, value, topic,
     partition, offset, timestamp, timestampType)."""
     reader = spark.readStream.format("kafka")
-    opts = {**kafka_source_options(servers, topic, starting_offsets), **(options or {})}
+    base = kafka_source_options(servers, topic, starting_offsets, max_offsets_per_trigger)
+    opts = {**base, **(options or {})}
     return reader.options(**opts).load()
 
 

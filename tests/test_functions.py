@@ -176,6 +176,8 @@ def test_kafka_subscription_options():
         "subscribe": "ingresos_extranjeros",
         "startingOffsets": "latest",
     }
+    capped = kafka_source_options("broker:9092", "sensor_data_analisis", "earliest", max_offsets_per_trigger=10000)
+    assert (capped["startingOffsets"], capped["maxOffsetsPerTrigger"]) == ("earliest", "10000")
 
 
 def test_csv_field_count_handles_quotes_and_long_fields(spark):
