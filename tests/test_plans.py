@@ -64,3 +64,12 @@ def test_spelling_normalisation_runs_after_grouping(spark):
     python_at = plan.index("ArrowEvalPython")
     first_aggregate_below = plan.index("HashAggregate", python_at)
     assert first_aggregate_below > python_at
+
+
+@pytest.mark.parametrize("name", ROW_LEVEL + [
+    "sum_by_nationality", "female_share_by_nationality", "gender_totals_by_year", "visitors_by_year_nationality",
+    "nationality_seasonality", "file_load_summary", "nationality_codes", "arrivals_dedup", "summary_stats_approx",
+])
+def test_no_pairwise_joins(spark, name):
+    plan = _plan(getattr(queries, name)(spark, data_dir("sf0.001")))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
