@@ -46,10 +46,22 @@ _PARSED = "_parsed"
 _FIELDS = "_fields"
 
 
+_JSON_WHITE_SPACE = " \t\n\r"
+
+
+def looks_like_object(value: Column | str = "value") -> Column:
+    """True when the payload, without surrounding JSON white space, starts
+    with ``{`` and ends with ``}``.  Spark's JSON parsers stop after the
+    first value and accept trailing text (``{...} x``); this check rejects
+    such payloads before parsing."""
+    text = F.btrim(payload_text(value), F.lit(_JSON_WHITE_SPACE))
+    return text.startswith("{") & text.endswith("}")
+
+
 def parse_json_record(value: Column | str = "value") -> Column:
     """The payload parsed against the message schema (a struct keyed by the
-    message's own key names)."""
-    return F.from_json(payload_text(value), JSON_MESSAGE_SCHEMA)
+    message's own key names); NULL unless it looks like one JSON object."""
+    return F.when(looks_like_object(value), F.from_json(payload_text(value), JSON_MESSAGE_SCHEMA))
 
 
 def json_record_fields(record: Column) -> list[Column]:
@@ -86,11 +98,11 @@ def _is_json_int32(field: Column) -> Column:
 
 
 def json_payload_kind(payload: Column, parsed: Column) -> Column:
-    """Decoding outcome of a JSON payload given its variant parse, the first
+    """Decoding outcome of a JSON payload given its variant parse (NULL when
+    it is not one JSON object), the first
     that applies: ``null``, ``empty`` (zero bytes), ``malformed`` (not one
     JSON object), ``bad_field`` (a count key present but not a JSON integer
     within the 32-bit range), ``ok``."""
-    is_object = F.regexp_replace(payload_text(payload), r"^\s+", "").startswith("{")
     bad_field = F.lit(False)
     for key in JSON_COUNT_KEYS:
         field = F.try_variant_get(parsed, f"$.{key}", "variant")
@@ -98,7 +110,7 @@ def json_payload_kind(payload: Column, parsed: Column) -> Column:
     return (
         F.when(payload.isNull(), "null")
         .when(F.octet_length(payload) == 0, "empty")
-        .when(parsed.isNull() | ~is_object, "malformed")
+        .when(parsed.isNull(), "malformed")
         .when(bad_field, "bad_field")
         .otherwise("ok")
     )
@@ -107,9 +119,8 @@ def json_payload_kind(payload: Column, parsed: Column) -> Column:
 def with_json_kind(messages: DataFrame, keep: Sequence[str] = (), value: str = "value") -> DataFrame:
     """``keep`` columns and the decoding outcome (``kind``) of every JSON
     message."""
-    parsed = messages.select(
-        *keep, F.col(value).alias(_PAYLOAD), F.try_parse_json(payload_text(value)).alias(_PARSED)
-    )
+    variant = F.when(looks_like_object(value), F.try_parse_json(payload_text(value)))
+    parsed = messages.select(*keep, F.col(value).alias(_PAYLOAD), variant.alias(_PARSED))
     return parsed.select(*keep, json_payload_kind(F.col(_PAYLOAD), F.col(_PARSED)).alias("kind"))
 
 

@@ -140,6 +140,8 @@ JSON = [
     None,
     "[1, 2]",
     '{"Nacionalidad":"Alfa","Total":null}',
+    '{"Nacionalidad":"Alfa","Total":7} x',
+    ' {"Nacionalidad":"Beta","Total":8}\n',
 ]
 
 
@@ -150,13 +152,17 @@ def test_decode_json(spark, ansi):
     assert (rows[2]["latitude"], rows[2]["total"]) == (4.5, None)
     assert rows[3]["total"] is None and rows[4]["total"] is None
     assert (rows[5]["iso_code"], rows[5]["female"], rows[5]["longitude"]) == ("008", 1, -7.0)
-    for i in (6, 7, 8, 9):
+    for i in (6, 7, 8, 9, 11):
         assert all(v is None for v in rows[i]), i
+    assert (rows[12]["nationality"], rows[12]["total"]) == ("Beta", 8)
 
 
 def test_json_kinds(spark, ansi):
     kinds = [r["kind"] for r in with_json_kind(_messages(spark, JSON), ["i"]).orderBy("i").collect()]
-    assert kinds == ["ok", "bad_field", "ok", "bad_field", "bad_field", "ok", "malformed", "empty", "null", "malformed", "bad_field"]
+    assert kinds == [
+        "ok", "bad_field", "ok", "bad_field", "bad_field", "ok", "malformed", "empty", "null", "malformed", "bad_field",
+        "malformed", "ok",
+    ]
 
 
 def test_published_json_decodes_back(spark, ansi):
