@@ -196,3 +196,12 @@ def test_csv_field_count_handles_quotes_and_long_fields(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, line string")
     got = [r[0] for r in df.orderBy("i").select(csv_field_count(F.col("line"))).collect()]
     assert got == [3, 2, 3, 3, 1]
+
+
+def test_fill_nulls_never_silently_skips(spark, ansi):
+    from arribo.operators.cleaning import fill_nulls
+
+    df = spark.createDataFrame([(None, None, None), (5, "7", "x")], "n int, t string, keep string")
+    out = fill_nulls(df, {"n": "Desconocido", "t": 0, "absent": 1}).orderBy("keep")
+    assert dict(out.dtypes) == {"n": "string", "t": "string", "keep": "string"}
+    assert [tuple(r) for r in out.collect()] == [("Desconocido", "0", None), ("5", "7", "x")]
