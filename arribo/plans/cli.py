@@ -15,13 +15,14 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arribo.operators import curation, quality
 from arribo.plans import jobs
 from arribo.session import build_session, fresh_dir
-from arribo.sources.csv_files import read_csv_by_header
+from arribo.sources.csv_files import read_csv, read_csv_by_header
 from arribo.sources.topics import read_topic, read_topic_files, write_topic, write_topic_files
-from arribo.schema import DELIMITED_TOPIC, JSON_TOPIC
+from arribo.schema import DELIMITED_TOPIC, JSON_TOPIC, PERIOD_HEADER_TO_COLUMN
 from arribo.streaming.sinks import watch
 
 
@@ -31,6 +32,17 @@ def _read(spark: SparkSession, args) -> DataFrame:
     return spark.read.parquet(args.input)
 
 
+def _read_periods(spark: SparkSession, args) -> DataFrame:
+    if not (args.csv or args.input.endswith(".csv")):
+        return spark.read.parquet(args.input)
+    df = read_csv(spark, args.input, infer=False).withColumnsRenamed(dict(PERIOD_HEADER_TO_COLUMN))
+    if "period_id" not in df.columns:
+        df = df.withColumn("period_id", F.monotonically_increasing_id())
+    if "unit" not in df.columns:
+        df = df.withColumn("unit", F.lit(None).cast("string"))
+    return df
+
+
 def _show(tables: dict[str, DataFrame], rows: int) -> None:
     for name, df in tables.items():
         print(f"== {name}")
@@ -76,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
     trigger = {"availableNow": True} if args.available_now else None
 
     if args.job == "explore":
-        _show(jobs.explore_valued_periods(spark, _read(spark, args), args.threshold or jobs.REPORT_THRESHOLD), args.rows)
+        _show(jobs.explore_valued_periods(spark, _read_periods(spark, args), args.threshold or jobs.REPORT_THRESHOLD), args.rows)
     elif args.job == "clean-export":
         tables = jobs.clean_export(spark, _read(spark, args), args.output, int(args.threshold or jobs.OUTLIER_THRESHOLD))
         _show({k: v for k, v in tables.items() if k not in ("cleaned", "sorted")}, args.rows)

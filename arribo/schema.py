@@ -44,6 +44,13 @@ HEADER_TO_COLUMN = {
 ISO_HEADERS = ["Codigo Iso 3166", "Código Iso 3166", "Codigo_Iso"]
 UNSPECIFIED_HEADER = "Indefinido"
 
+# Headers of a valued-periods CSV file and the column each one maps to.
+PERIOD_HEADER_TO_COLUMN = {
+    "VALOR": "amount",
+    "VIGENCIADESDE": "valid_from",
+    "VIGENCIAHASTA": "valid_to",
+}
+
 # Spanish month names, January to December, as compared after lower-casing.
 MONTH_NAMES = [
     "enero",

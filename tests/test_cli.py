@@ -19,6 +19,10 @@ def test_jobs_run_end_to_end(workdir):
     periods = os.path.join(data_dir("sf0.001"), "valued_periods.parquet")
     lines = os.path.join(data_dir("sf0.001"), "arrival_lines.parquet")
     out = workdir
+    periods_csv = os.path.join(out, "periods.csv")
+    with open(periods_csv, "w", encoding="utf-8") as fh:
+        # Made-up valued periods in the CSV layout of the source files.
+        fh.write('VALOR,VIGENCIADESDE,VIGENCIAHASTA\n"5,234.50",2024-01-01,2024-01-31\n4000,2024-02-01,\nN/D,01/03/2024,\n')
     script = textwrap.dedent(
         f"""
         import sys
@@ -29,6 +33,7 @@ def test_jobs_run_end_to_end(workdir):
         from arribo.plans.cli import main
         main(["report", "--input", {raw!r}, "--rows", "3"])
         main(["explore", "--input", {periods!r}, "--rows", "3"])
+        main(["explore", "--input", {periods_csv!r}, "--rows", "3"])
         main(["clean-export", "--input", {raw!r}, "--output", {os.path.join(out, "export")!r}, "--rows", "3"])
         main(["quarantine", "--input", {raw!r}, "--output", {os.path.join(out, "checked")!r}])
         main(["dedup", "--input", {raw!r}, "--output", {os.path.join(out, "dedup")!r}])
@@ -45,6 +50,7 @@ def test_jobs_run_end_to_end(workdir):
     for table in ("== schema", "== summary", "== top_nationalities", "== above", "== describe"):
         assert table in printed, table
     assert "total_visitantes" in printed and "Varessia" in printed
+    assert "|5234.5|2024-01-01|2024-01-31|" in printed.replace(" ", "")
     for folder in ("export/cleaned", "export/outliers", "export/sorted", "checked/clean", "checked/quarantine", "dedup"):
         assert os.path.exists(os.path.join(out, folder, "_SUCCESS")), folder
     assert os.path.isdir(os.path.join(out, "curated", "snapshot=1"))
