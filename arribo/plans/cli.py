@@ -28,7 +28,7 @@ from arribo.streaming.sinks import watch
 
 def _read(spark: SparkSession, args) -> DataFrame:
     if args.csv or args.input.endswith(".csv"):
-        return read_csv_by_header(spark, args.input)
+        return read_csv_by_header(spark, args.input, lineage=True)
     return spark.read.parquet(args.input)
 
 
