@@ -23,6 +23,12 @@ def test_jobs_run_end_to_end(workdir):
     with open(periods_csv, "w", encoding="utf-8") as fh:
         # Made-up valued periods in the CSV layout of the source files.
         fh.write('VALOR,VIGENCIADESDE,VIGENCIAHASTA\n"5,234.50",2024-01-01,2024-01-31\n4000,2024-02-01,\nN/D,01/03/2024,\n')
+    csv_folder = os.path.join(out, "csv")
+    os.makedirs(csv_folder)
+    with open(os.path.join(csv_folder, "report.csv"), "w", encoding="utf-8") as fh:
+        # Made-up report rows in the source file layout.
+        fh.write('Año,Mes,Nacionalidad,Código Iso 3166,Femenino,Masculino,Total,Latitud - Longitud\n')
+        fh.write('2024,Enero,Omega,009,"3,000","4,000","7,000","1.5, 2.5"\n2024,Enero,Sigma,010,1,1,2,\n')
     script = textwrap.dedent(
         f"""
         import sys
@@ -34,6 +40,7 @@ def test_jobs_run_end_to_end(workdir):
         main(["report", "--input", {raw!r}, "--rows", "3"])
         main(["explore", "--input", {periods!r}, "--rows", "3"])
         main(["explore", "--input", {periods_csv!r}, "--rows", "3"])
+        main(["report", "--input", {csv_folder!r}, "--csv", "--rows", "5"])
         main(["clean-export", "--input", {raw!r}, "--output", {os.path.join(out, "export")!r}, "--rows", "3"])
         main(["quarantine", "--input", {raw!r}, "--output", {os.path.join(out, "checked")!r}])
         main(["dedup", "--input", {raw!r}, "--output", {os.path.join(out, "dedup")!r}])
@@ -51,6 +58,7 @@ def test_jobs_run_end_to_end(workdir):
         assert table in printed, table
     assert "total_visitantes" in printed and "Varessia" in printed
     assert "|5234.5|2024-01-01|2024-01-31|" in printed.replace(" ", "")
+    assert "|7000|2024|Enero|Omega|" in printed.replace(" ", "")
     for folder in ("export/cleaned", "export/outliers", "export/sorted", "checked/clean", "checked/quarantine", "dedup"):
         assert os.path.exists(os.path.join(out, folder, "_SUCCESS")), folder
     assert os.path.isdir(os.path.join(out, "curated", "snapshot=1"))
