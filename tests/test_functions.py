@@ -205,3 +205,16 @@ def test_fill_nulls_never_silently_skips(spark, ansi):
     out = fill_nulls(df, {"n": "Desconocido", "t": 0, "absent": 1}).orderBy("keep")
     assert dict(out.dtypes) == {"n": "string", "t": "string", "keep": "string"}
     assert [tuple(r) for r in out.collect()] == [("Desconocido", "0", None), ("5", "7", "x")]
+
+
+def test_projection_and_renaming_operators(spark):
+    from arribo.operators.cleaning import drop_columns, project, rename, with_percentage
+
+    # Made-up rows with the source headers.
+    df = spark.createDataFrame([("Alfa", 3, 4, "x")], "Nacionalidad string, Femenino int, Total int, Indefinido string")
+    renamed = rename(df, {"Nacionalidad": "nationality", "Femenino": "female", "Absent": "ignored"})
+    assert renamed.columns == ["nationality", "female", "Total", "Indefinido"]
+    dropped = drop_columns(renamed, ["Indefinido", "Absent"])
+    assert dropped.columns == ["nationality", "female", "Total"]
+    assert project(dropped, ["Total", "nationality"]).columns == ["Total", "nationality"]
+    assert with_percentage(dropped, "female", "Total", "female_pct").first()["female_pct"] == 75.0
