@@ -77,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-offsets-per-trigger", type=int, default=None)
     parser.add_argument("--available-now", action="store_true", help="drain what is there, then stop")
     parser.add_argument("--refresh-seconds", type=float, default=5.0)
+    parser.add_argument("--keep-snapshots", type=int, default=3, help="running-table snapshots kept per run")
     parser.add_argument("--state-partitions", type=int, default=64, help="state partitions of a new stream")
     args = parser.parse_args(argv)
 
@@ -107,13 +108,16 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "stream-counts":
         out = args.output or fresh_dir(spark, "stream-counts")
         query = jobs.stream_delimited_counts(
-            _messages(spark, args, DELIMITED_TOPIC), f"{out}/checkpoint", f"{out}/table", trigger, args.rows
+            _messages(spark, args, DELIMITED_TOPIC), f"{out}/checkpoint", f"{out}/table", trigger, args.rows,
+            keep_last=args.keep_snapshots,
         )
         query.awaitTermination()
     elif args.job == "stream-leaderboard":
         out = args.output or fresh_dir(spark, "stream-leaderboard")
         table = f"{out}/table"
-        query = jobs.stream_leaderboard(_messages(spark, args, JSON_TOPIC), f"{out}/checkpoint", table, trigger=trigger)
+        query = jobs.stream_leaderboard(
+            _messages(spark, args, JSON_TOPIC), f"{out}/checkpoint", table, trigger=trigger, keep_last=args.keep_snapshots
+        )
         k = args.top or 20
 
         def refresh() -> None:

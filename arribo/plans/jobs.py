@@ -176,10 +176,12 @@ def stream_delimited_counts(
     table_path: str | None = None,
     trigger: dict | None = None,
     print_rows: int = 20,
+    keep_last: int | None = None,
 ) -> StreamingQuery:
     """Keep all-time message counts per nationality from a delimited topic
     stream and print the table after every micro-batch.  With
-    ``table_path`` every micro-batch's table is also stored as a snapshot."""
+    ``table_path`` every micro-batch's table is also stored as a snapshot
+    (the newest ``keep_last`` of this run, when given)."""
     counts = delimited_counts(messages)
     if table_path is None:
         return to_console(counts, checkpoint, print_rows, trigger)
@@ -188,7 +190,7 @@ def stream_delimited_counts(
         if print_rows:
             batch.show(print_rows, truncate=False)
 
-    return to_snapshot_table(counts, table_path, checkpoint, trigger, echo)
+    return to_snapshot_table(counts, table_path, checkpoint, trigger, echo, keep_last)
 
 
 LEADERBOARD_TABLE = "top_paises"
@@ -201,6 +203,7 @@ def stream_leaderboard(
     table_path: str | None = None,
     name: str = LEADERBOARD_TABLE,
     trigger: dict | None = None,
+    keep_last: int | None = None,
 ) -> StreamingQuery:
     """Keep the running visitor sum per nationality from a JSON topic stream.
 
@@ -212,7 +215,7 @@ def stream_leaderboard(
     sums = json_running_sum(messages)
     if table_path is None:
         return to_memory_table(sums, name, checkpoint, trigger)
-    return to_snapshot_table(sums, table_path, checkpoint, trigger)
+    return to_snapshot_table(sums, table_path, checkpoint, trigger, keep_last=keep_last)
 
 
 def publish_live_table(spark: SparkSession, table_path: str, name: str = LEADERBOARD_TABLE) -> DataFrame:

@@ -56,21 +56,37 @@ def to_snapshot_table(
     checkpoint: str,
     trigger: dict | None = None,
     echo: Callable[[DataFrame], None] | None = None,
+    keep_last: int | None = None,
 ) -> StreamingQuery:
     """Write the whole aggregate after every micro-batch as a new snapshot
     folder ``path/epoch=<batch>-<attempt>``; ``echo`` is called with each
     snapshot as written (for instance to print it), so the micro-batch is
-    not computed a second time."""
+    not computed a second time.
+
+    With ``keep_last``, a long-running query removes the older snapshots it
+    wrote itself in this run, keeping the newest ``keep_last``; snapshots of
+    earlier runs are never touched.
+    """
+    written: list[str] = []
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         target = f"{path}/epoch={batch_id:012d}-{uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(target)
+        written.append(target)
         if echo is not None:
             echo(batch.sparkSession.read.parquet(target))
+        if keep_last:
+            while len(written) > keep_last:
+                _remove_own_folder(batch.sparkSession, written.pop(0))
 
     return _writer(sdf, "complete", checkpoint, trigger).foreachBatch(write_snapshot).start()
 
 
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -147,3 +147,20 @@ def test_leaderboard_snapshot_table_as_live_view(spark, workdir):
     live = spark.sql(jobs.live_leaderboard_sql("top_paises_view", 20)).collect()
     batch = jobs.leaderboard(running.json_running_sum(read_table(spark, data_dir("odd"), "arrival_messages")), 20).collect()
     assert [tuple(r) for r in live] == [tuple(r) for r in batch]
+
+
+def test_snapshot_retention_touches_only_this_runs_folders(spark, workdir):
+    parts = _land_in_parts(spark, "arrival_messages", os.path.join(workdir, "landed"), 4)
+    topic, table, checkpoint = (os.path.join(workdir, n) for n in ("topic", "table", "ck"))
+    _stage(parts[:1], topic)
+    sums = running.json_running_sum(read_topic_files(spark, topic, max_files_per_trigger=1))
+    run_to_end(to_snapshot_table(sums, table, checkpoint, AVAILABLE_NOW))
+    first_run = set(os.listdir(table))
+    _stage(parts[1:], topic)
+    sums = running.json_running_sum(read_topic_files(spark, topic, max_files_per_trigger=1))
+    run_to_end(to_snapshot_table(sums, table, checkpoint, AVAILABLE_NOW, keep_last=2))
+    after = set(os.listdir(table))
+    assert first_run <= after
+    assert len(after - first_run) == 2
+    batch = running.json_running_sum(read_table(spark, data_dir("odd"), "arrival_messages"))
+    assert _rows(read_snapshot(spark, table)) == _rows(batch)
