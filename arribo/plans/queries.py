@@ -403,6 +403,15 @@ def stream_json_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.leaderboard(stream_running_sum(spark, folder), 20)
 
 
+def stream_monthly_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Running visitors and messages per report year and month over the
+    JSON topic."""
+    sums = running.monthly_running_visitors(_stream(spark, folder, JSON_MESSAGES))
+    return _run_snapshot(
+        spark, sums, "monthly-visitors", "year int, month_no int, total_visitors bigint, messages bigint"
+    )
+
+
 def stream_distinct_payload_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running visitor sum per nationality, each distinct payload once."""
     sums = running.distinct_payload_totals(_stream(spark, folder, JSON_MESSAGES))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arribo.functions.messages import decode_delimited_messages, decode_json_messages, delimited_fields
+from arribo.functions.parsing import month_number
 
 
 def decoded_json_messages(messages: DataFrame) -> DataFrame:
@@ -55,3 +56,15 @@ def distinct_payload_totals(messages: DataFrame) -> DataFrame:
         F.sum("total").cast("bigint").alias("total_visitantes"),
         F.count(F.lit(1)).alias("payloads"),
     )
+
+
+def monthly_running_visitors(messages: DataFrame) -> DataFrame:
+    """All-time visitors and messages per report (year, month number) from a
+    JSON topic; NULL year or month (unreadable) are groups of their own."""
+    rows = decode_json_messages(messages).select(
+        "year", month_number("month").alias("month_no"), "total"
+    )
+    return rows.groupBy("year", "month_no").agg(
+        F.sum("total").cast("bigint").alias("total_visitors"),
+        F.count(F.lit(1)).alias("messages"),
+    )
