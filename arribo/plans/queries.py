@@ -399,8 +399,15 @@ def stream_running_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_json_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Top twenty nationalities of the running visitor sum."""
-    return jobs.leaderboard(stream_running_sum(spark, folder), 20)
+    """Top twenty nationalities of the running visitor sum, asked with SQL
+    of the live table ``top_paises`` as the leaderboard job does."""
+    base = fresh_dir(spark, "leaderboard")
+    query = jobs.stream_leaderboard(
+        _stream(spark, folder, JSON_MESSAGES), f"{base}/checkpoint", f"{base}/table", trigger=AVAILABLE_NOW
+    )
+    run_to_end(query)
+    jobs.publish_live_table(spark, f"{base}/table")
+    return spark.sql(jobs.live_leaderboard_sql(k=20))
 
 
 def stream_monthly_visitors(spark: SparkSession, folder: str) -> DataFrame:
