@@ -187,10 +187,9 @@ def stream_delimited_counts(
         return to_console(counts, checkpoint, print_rows, trigger)
 
     def echo(batch: DataFrame) -> None:
-        if print_rows:
-            batch.show(print_rows, truncate=False)
+        batch.show(print_rows, truncate=False)
 
-    return to_snapshot_table(counts, table_path, checkpoint, trigger, echo, keep_last)
+    return to_snapshot_table(counts, table_path, checkpoint, trigger, echo if print_rows else None, keep_last)
 
 
 LEADERBOARD_TABLE = "top_paises"

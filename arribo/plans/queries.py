@@ -387,9 +387,14 @@ def _run_snapshot(spark: SparkSession, sdf: DataFrame, purpose: str, schema: str
 
 
 def stream_delimited_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running message count per nationality over the delimited topic."""
-    counts = running.delimited_counts(_stream(spark, folder, DELIMITED_MESSAGES))
-    return _run_snapshot(spark, counts, "delimited-counts", "nationality string, count bigint")
+    """Running message count per nationality over the delimited topic, as
+    the counting job keeps it (here without printing)."""
+    base = fresh_dir(spark, "delimited-counts")
+    query = jobs.stream_delimited_counts(
+        _stream(spark, folder, DELIMITED_MESSAGES), f"{base}/checkpoint", f"{base}/table", AVAILABLE_NOW, print_rows=0
+    )
+    run_to_end(query)
+    return read_snapshot(spark, f"{base}/table", "nationality string, count bigint")
 
 
 def stream_running_sum(spark: SparkSession, folder: str) -> DataFrame:
