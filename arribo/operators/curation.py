@@ -54,36 +54,43 @@ def latest_per_period(rows: DataFrame) -> DataFrame:
     return out.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in CURATED_COLUMNS[len(KEY):]])
 
 
-def _snapshots(spark: SparkSession, target: str) -> list[int]:
+def _snapshots(spark: SparkSession, target: str) -> tuple[list[int], int]:
+    """(complete snapshot numbers in order, highest number of any snapshot
+    folder, complete or not)."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    found = []
+        return [], 0
+    complete, highest = [], 0
     for status in fs.listStatus(path):
         m = _SNAPSHOT.search(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        if not m:
+            continue
+        number = int(m.group(1))
+        highest = max(highest, number)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            complete.append(number)
+    return sorted(complete), highest
 
 
 def read_curated(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest complete snapshot of the curated table, or None."""
-    versions = _snapshots(spark, target)
-    if not versions:
+    complete, _ = _snapshots(spark, target)
+    if not complete:
         return None
-    return spark.read.parquet(f"{target}/snapshot={versions[-1]}")
+    return spark.read.parquet(f"{target}/snapshot={complete[-1]}")
 
 
 def merge_latest(spark: SparkSession, target: str, batch: DataFrame) -> int:
     """Merge raw landed rows into the curated table at ``target``: newer rows
     replace their key, new keys are inserted.  Returns the new snapshot
     number."""
-    versions = _snapshots(spark, target)
+    _, highest = _snapshots(spark, target)
     incoming = latest_per_period(period_rows(batch))
     current = read_curated(spark, target)
     merged = incoming if current is None else latest_per_period(current.select(*CURATED_COLUMNS).unionByName(incoming))
-    version = (versions[-1] + 1) if versions else 1
+    # Past any folder an interrupted merge may have left without _SUCCESS.
+    version = highest + 1
     merged.write.mode("errorifexists").parquet(f"{target}/snapshot={version}")
     return version
