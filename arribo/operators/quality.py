@@ -269,6 +269,14 @@ def valued_period_failures(periods: DataFrame) -> DataFrame:
     return out.where(F.size("reasons") > 0)
 
 
+def split_valued_periods(periods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid periods, failing periods with the failed check names); every
+    period lands in exactly one of the two."""
+    failed = _any_failed(valued_period_checks())
+    bad = periods.where(failed).withColumn("reasons", _reasons(valued_period_checks()))
+    return periods.where(~failed), bad
+
+
 # --- CSV files ------------------------------------------------------------
 
 def _strip_line(line: Column) -> Column:

@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="arribo")
     parser.add_argument("job", choices=[
         "explore", "clean-export", "report", "publish", "stream-counts", "stream-leaderboard",
-        "quarantine", "dedup", "upsert",
+        "quarantine", "validate-periods", "dedup", "upsert",
     ])
     parser.add_argument("--input", required=True, help="landed table, CSV folder or message folder")
     parser.add_argument("--output", help="output folder (exports, tables, checkpoints)")
@@ -129,6 +129,10 @@ def main(argv: list[str] | None = None) -> None:
         clean, bad = quality.split_valid(_read(spark, args))
         clean.write.mode("errorifexists").parquet(f"{args.output}/clean")
         bad.write.mode("errorifexists").parquet(f"{args.output}/quarantine")
+    elif args.job == "validate-periods":
+        valid, bad = quality.split_valued_periods(_read_periods(spark, args))
+        valid.write.mode("errorifexists").parquet(f"{args.output}/valid")
+        bad.write.mode("errorifexists").parquet(f"{args.output}/failing")
     elif args.job == "dedup":
         quality.dedup_rows(_read(spark, args)).write.mode("errorifexists").parquet(args.output)
     elif args.job == "upsert":

@@ -44,6 +44,7 @@ def test_jobs_run_end_to_end(workdir):
         main(["clean-export", "--input", {raw!r}, "--output", {os.path.join(out, "export")!r}, "--rows", "3"])
         main(["quarantine", "--input", {raw!r}, "--output", {os.path.join(out, "checked")!r}])
         main(["dedup", "--input", {raw!r}, "--output", {os.path.join(out, "dedup")!r}])
+        main(["validate-periods", "--input", {periods!r}, "--output", {os.path.join(out, "periods")!r}])
         main(["upsert", "--input", {raw!r}, "--output", {os.path.join(out, "curated")!r}])
         main(["publish", "--input", {raw!r}, "--output", {os.path.join(out, "topic")!r}])
         main(["stream-leaderboard", "--input", {os.path.join(out, "topic")!r}, "--output", {os.path.join(out, "board")!r},
@@ -59,6 +60,6 @@ def test_jobs_run_end_to_end(workdir):
     assert "total_visitantes" in printed and "Varessia" in printed
     assert "|5234.5|2024-01-01|2024-01-31|" in printed.replace(" ", "")
     assert "|7000|2024|Enero|Omega|" in printed.replace(" ", "")
-    for folder in ("export/cleaned", "export/outliers", "export/sorted", "checked/clean", "checked/quarantine", "dedup"):
+    for folder in ("export/cleaned", "export/outliers", "export/sorted", "checked/clean", "checked/quarantine", "dedup", "periods/valid", "periods/failing"):
         assert os.path.exists(os.path.join(out, folder, "_SUCCESS")), folder
     assert os.path.isdir(os.path.join(out, "curated", "snapshot=1"))

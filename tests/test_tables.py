@@ -171,3 +171,12 @@ def test_upsert_continues_after_an_interrupted_merge(spark, workdir):
     os.makedirs(os.path.join(target, "snapshot=2"))
     assert curation.merge_latest(spark, target, raw) == 3
     assert curation.read_curated(spark, target).count() == curation.latest_per_period(curation.period_rows(raw)).count()
+
+
+def test_valued_periods_set_apart(spark):
+    periods = read_table(spark, data_dir("odd"), "valued_periods")
+    valid, bad = quality.split_valued_periods(periods)
+    assert valid.count() + bad.count() == periods.count()
+    failing = {r["period_id"]: r["reasons"] for r in bad.collect()}
+    listed = {r["period_id"]: r["reasons"] for r in quality.valued_period_failures(periods).collect()}
+    assert failing == listed
