@@ -73,3 +73,15 @@ def test_spelling_normalisation_runs_after_grouping(spark):
 def test_no_pairwise_joins(spark, name):
     plan = _plan(getattr(queries, name)(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_each_message_is_parsed_once(spark):
+    assert _plan(queries.json_decode(spark, data_dir("sf0.001"))).count("from_json(") == 1
+    kinds = _plan(queries.message_decode_errors(spark, data_dir("sf0.001")))
+    assert kinds.count("parseJson(") == 1
+
+
+def test_sorted_export_parses_only_the_key_before_sorting(spark):
+    plan = _plan(queries.sort_by_total_desc(spark, data_dir("sf0.001")))
+    below_exchange = plan.split("Exchange rangepartitioning")[1]
+    assert "female_pct" not in below_exchange and "Desconocido" not in below_exchange
