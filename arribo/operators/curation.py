@@ -87,9 +87,12 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame) -> int:
     replace their key, new keys are inserted.  Returns the new snapshot
     number."""
     _, highest = _snapshots(spark, target)
-    incoming = latest_per_period(period_rows(batch))
+    incoming = period_rows(batch).select(*CURATED_COLUMNS)
     current = read_curated(spark, target)
-    merged = incoming if current is None else latest_per_period(current.select(*CURATED_COLUMNS).unionByName(incoming))
+    # One aggregation over the current winners and the new rows: the winner
+    # rule is associative, so the batch needs no reduction of its own.
+    rows = incoming if current is None else current.select(*CURATED_COLUMNS).unionByName(incoming)
+    merged = latest_per_period(rows)
     # Past any folder an interrupted merge may have left without _SUCCESS.
     version = highest + 1
     merged.write.mode("errorifexists").parquet(f"{target}/snapshot={version}")
