@@ -50,7 +50,9 @@ def monthly_visitor_totals(raw: DataFrame) -> DataFrame:
 
 def visitors_by_year_nationality(raw: DataFrame) -> DataFrame:
     """Visitors and report rows per (year, nationality as stored)."""
-    rows = _report(raw, year=parse_grouped_int("year"), nationality=F.col("nationality"), total=parse_grouped_int("total"))
+    rows = _report(
+        raw, year=parse_grouped_int("year"), nationality=F.col("nationality"), total=parse_grouped_int("total")
+    )
     return rows.groupBy("year", "nationality").agg(
         F.sum("total").cast("bigint").alias("total_visitors"),
         F.count(F.lit(1)).alias("rows"),
@@ -88,7 +90,9 @@ def yearly_growth_by_nationality(raw: DataFrame) -> DataFrame:
     totals of each nationality: a window over an aggregated table of at most
     one row per year, with no self-join.
     """
-    rows = _report(raw, nationality=F.col("nationality"), year=parse_grouped_int("year"), total=parse_grouped_int("total"))
+    rows = _report(
+        raw, nationality=F.col("nationality"), year=parse_grouped_int("year"), total=parse_grouped_int("total")
+    )
     rows = rows.where(F.col("year").isNotNull() & F.col("nationality").isNotNull())
     yearly = rows.groupBy("nationality", "year").agg(
         F.sum("total").cast("bigint").alias("total_visitors")
@@ -183,7 +187,9 @@ def nationality_seasonality(raw: DataFrame) -> DataFrame:
     stored (NULL is a group).  The share divides by a window sum over the
     at most twelve monthly rows of each nationality, after aggregation.
     """
-    rows = _report(raw, nationality=F.col("nationality"), month_no=month_number("month"), total=parse_grouped_int("total"))
+    rows = _report(
+        raw, nationality=F.col("nationality"), month_no=month_number("month"), total=parse_grouped_int("total")
+    )
     monthly = rows.where(F.col("month_no").isNotNull()).groupBy("nationality", "month_no").agg(
         F.sum("total").cast("bigint").alias("total_visitors")
     )

@@ -89,12 +89,15 @@ def main(argv: list[str] | None = None) -> None:
     trigger = {"availableNow": True} if args.available_now else None
 
     if args.job == "explore":
-        _show(jobs.explore_valued_periods(spark, _read_periods(spark, args), args.threshold or jobs.REPORT_THRESHOLD), args.rows)
+        threshold = args.threshold or jobs.REPORT_THRESHOLD
+        _show(jobs.explore_valued_periods(spark, _read_periods(spark, args), threshold), args.rows)
     elif args.job == "clean-export":
-        tables = jobs.clean_export(spark, _read(spark, args), args.output, int(args.threshold or jobs.OUTLIER_THRESHOLD))
+        threshold = int(args.threshold or jobs.OUTLIER_THRESHOLD)
+        tables = jobs.clean_export(spark, _read(spark, args), args.output, threshold)
         _show({k: v for k, v in tables.items() if k not in ("cleaned", "sorted")}, args.rows)
     elif args.job == "report":
-        tables = jobs.arrivals_report(spark, _read(spark, args), int(args.threshold or jobs.REPORT_THRESHOLD), args.top or 10)
+        threshold = int(args.threshold or jobs.REPORT_THRESHOLD)
+        tables = jobs.arrivals_report(spark, _read(spark, args), threshold, args.top or 10)
         _show({k: v for k, v in tables.items() if k != "cleaned"}, args.rows)
     elif args.job == "publish":
 
@@ -116,7 +119,11 @@ def main(argv: list[str] | None = None) -> None:
         out = args.output or fresh_dir(spark, "stream-leaderboard")
         table = f"{out}/table"
         query = jobs.stream_leaderboard(
-            _messages(spark, args, JSON_TOPIC), f"{out}/checkpoint", table, trigger=trigger, keep_last=args.keep_snapshots
+            _messages(spark, args, JSON_TOPIC),
+            f"{out}/checkpoint",
+            table,
+            trigger=trigger,
+            keep_last=args.keep_snapshots,
         )
         k = args.top or 20
 

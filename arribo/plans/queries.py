@@ -61,7 +61,9 @@ def count_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.count_by(_raw(spark, folder), ["nationality"])
 
 
-TOP_ROW_COLUMNS = ["rank", "source_file", "line_no", "year", "month", "nationality", "iso_code", "female", "male", "total"]
+TOP_ROW_COLUMNS = [
+    "rank", "source_file", "line_no", "year", "month", "nationality", "iso_code", "female", "male", "total",
+]
 
 
 def top_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +156,10 @@ def total_quantiles_by_nationality(spark: SparkSession, folder: str) -> DataFram
 
 # --- row cleaning -------------------------------------------------------------
 
-RAW_TEXT_COLUMNS = ["source_file", "line_no", "year", "month", "nationality", "iso_code", "female", "male", "unspecified", "total", "lat_lon"]
+RAW_TEXT_COLUMNS = [
+    "source_file", "line_no", "year", "month", "nationality", "iso_code",
+    "female", "male", "unspecified", "total", "lat_lon",
+]
 
 
 def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
