@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arribo.llm.decontamination import find_contamination
+from arribo.llm.near_duplicates import near_duplicate_groups
 from arribo.llm.packing import pack, token_pieces
 from arribo.llm.token_counts import count_tokens
 
@@ -47,6 +48,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document and the one to keep."""
+    groups = near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 2,048 tokens."""
     pieces = token_pieces(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
