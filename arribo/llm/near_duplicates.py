@@ -23,11 +23,13 @@ from arribo.llm.batches import utf8
 from arribo.llm.components import connected_components, stored
 
 SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 75
+LOOSELY_SIMILAR = "100 * common >= 40 * (size_a + size_b - common)"
+SIMILAR = "100 * common >= 75 * (size_a + size_b - common)"
 # Two sets of similarity 0.75 agree in 24 of 32 coordinates on average, and in
 # fewer than 12 about once in a million pairs.
 SIGNATURE = 32
 MIN_MATCHES = 12
+HOME_BLOCK = 2_000
 CACHED_WORDS = 400_000
 
 PREFIX = SIGNATURE - MIN_MATCHES + 1
@@ -119,24 +121,27 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         source.mapInArrow(_sketch, "doc_id long, row_key long, n_shingles long, node long, signature array<long>"), "sketches"
     )
     classes = sketches.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")
     )
     classes = stored(classes, "classes")
     postings = stored(_postings(classes), "postings")
     texts = stored(_posted_texts(source, classes, postings), "texts")
 
-    # Copies and near copies nearly always link to the first class of a list.
-    first = postings.groupBy("token").agg(F.min("node").alias("b"))
-    pairs = postings.join(first, "token").where("node <> b").select(F.col("node").alias("a"), "b")
-    roots = connected_components(_confirmed(_matching(pairs, classes), texts))
+    # Copies and near copies nearly always link to the centre of their lists.
+    centres = postings.groupBy("token").agg(F.min(F.struct(-F.col("weight"), "node")).alias("first"))
+    listed = postings.join(centres.select("token", F.col("first.node").alias("b")), "token")
+    pairs = listed.where("node <> b").select(F.col("node").alias("a"), "b")
+    compared = stored(_compared(_matching(pairs, classes), texts), "compared")
+    # Classes that loosely similar pairs connect share a home, and the classes
+    # of one home are compared among themselves.
+    loose = connected_components(compared.where(LOOSELY_SIMILAR).select("a", "b"))
+    homes = loose.unionByName(loose.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("root", "home")
+    links = compared.where(SIMILAR).select("a", "b").unionByName(_links_within_homes(homes, texts))
+    roots = connected_components(links)
 
     # What is left are pairs across groups, in lists that hold several groups.
-    grouped = _with_roots(postings, roots)
-    mixed = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    grouped = stored(grouped.join(mixed.select("token"), "token", "left_semi"), "mixed")
-    other = grouped.select("token", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    pairs = grouped.join(other, "token").where("root < root_b").select(F.col("node").alias("a"), "b")
-    links = _confirmed(_matching(pairs, classes), texts)
+    pairs = _pairs_across_groups(_with_roots(listed, roots).join(homes, "node", "left"), compared, classes)
+    links = _compared(pairs, texts).where(SIMILAR).select("a", "b")
     roots = connected_components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     members = _with_roots(classes.select("node", "least_id"), roots)
@@ -158,13 +163,17 @@ def _postings(classes: DataFrame) -> DataFrame:
     """(token, node) for the rarest PREFIX coordinates of each class.
 
     A coordinate value that no other class has counts towards the prefix but
-    needs no posting.
+    needs no posting.  ``weight`` is high for the classes whose values most
+    others share: the centre of a group of near copies.
     """
     tokens = classes.select("node", F.explode("signature").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    shared = tokens.join(counts, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("own"))
-    posted = F.greatest(F.size("own") - (SIGNATURE - PREFIX), F.lit(0))
-    return shared.select("node", F.explode(F.slice("own", 1, posted)).alias("own")).select("own.token", "node")
+    shared = tokens.join(counts, "token").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("n", "token"))).alias("own"), F.sum("n").alias("weight")
+    )
+    posted = F.slice("own", 1, F.greatest(F.size("own") - (SIGNATURE - PREFIX), F.lit(0)))
+    prefix = shared.select("node", "weight", F.transform(posted, lambda pair: pair["token"]).alias("prefix"))
+    return prefix.select(F.explode("prefix").alias("token"), "node", "weight", "prefix")
 
 
 def _posted_texts(source: DataFrame, classes: DataFrame, postings: DataFrame) -> DataFrame:
@@ -185,22 +194,92 @@ def _matching(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.distinct().join(signatures, "a").join(partners, "b").where(agreeing).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _links_within_homes(homes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect the similar classes of each home.
+
+    A home with more than HOME_BLOCK classes is split into blocks, and every
+    two blocks meet in a task of their own.
+    """
+    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / HOME_BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = homes.join(sizes, "home").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.where("blocks = 1 OR own <> other").join(texts, "node")
+    dealt = dealt.select("home", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
+    return dealt.groupBy("home", "i", "j").applyInArrow(_connecting_links, "a long, b long")
+
+
+def _connecting_links(table: pa.Table) -> pa.Table:
+    """Links between similar members: one for each two groups that they join.
+
+    The members that share items with a set are counted over the items'
+    lists, which gives every intersection size exactly.
+    """
+    nodes = table["node"].to_numpy()
+    sets = [shingles(text) for text in utf8(table["text"].combine_chunks())]
+    sizes = np.array([len(items) for items in sets])
+    _, items = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(items, kind="stable")]
+    lists = np.split(owners, np.cumsum(np.bincount(items))[:-1])
+    groups = np.arange(len(sets))
+    links = []
+    for member, own in enumerate(np.split(items, np.cumsum(sizes)[:-1])):
+        common = np.bincount(np.concatenate([lists[item] for item in own]), minlength=len(sets))
+        similar = np.flatnonzero(100 * common >= 75 * (sizes + sizes[member] - common))
+        joined, first = np.unique(groups[similar], return_index=True)
+        links += [(nodes[member], nodes[other]) for other in similar[first] if groups[other] != groups[member]]
+        if len(joined) > 1:
+            groups[np.isin(groups, joined)] = groups[member]
+    return pa.table({name: pa.array([link[i] for link in links], pa.int64()) for i, name in enumerate("ab")})
+
+
+def _pairs_across_groups(listed: DataFrame, compared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of different groups and homes in one list that may be similar.
+
+    Each member of a list was compared with its centre.  Two sets have at
+    most as many common items as the first has with the centre and the
+    second has outside the centre, which rules out most pairs exactly; the
+    rest must agree in MIN_MATCHES coordinates.  A pair that meets in several
+    lists is formed in one of them.
+    """
+    mixed = listed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    with_centre = compared.select(F.col("a").alias("node"), "b", "common")
+    members = (
+        listed.join(mixed.select("token"), "token", "left_semi")
+        .join(with_centre, ["node", "b"], "left")
+        .join(classes.select("node", "signature", "n_shingles"), "node")
+        .withColumn("common", F.when(F.col("node") == F.col("b"), F.col("n_shingles")).otherwise(F.col("common")))
+        .withColumn("outside", F.col("n_shingles") - F.col("common"))
+        .select("token", "node", "root", "home", "prefix", "signature", "n_shingles", "common", "outside")
+    )
+    members = stored(members, "mixed")
+    u, v = members.alias("u"), members.alias("v")
+    needed = "3 * (u.n_shingles + v.n_shingles)"
+    possible = F.expr(
+        f"""u.token = v.token AND u.root < v.root AND coalesce(u.home <> v.home, true)
+        AND 7 * least(u.n_shingles, v.n_shingles) >= {needed}
+        AND coalesce(7 * least(u.common + v.outside, v.common + u.outside) >= {needed}, true)
+        AND size(array_intersect(u.signature, v.signature)) >= {MIN_MATCHES}
+        AND array_min(array_intersect(u.prefix, v.prefix)) = u.token"""
+    )
+    return u.join(v, possible).select(F.col("u.node").alias("a"), F.col("v.node").alias("b"))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sizes of both full shingle sets of each pair and of what they share."""
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(_similar, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").mapInArrow(_overlap, "a long, b long, size_a long, size_b long, common long")
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, items = None, None
     for batch in batches:
         column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-        links = []
+        sizes = []
         for b, left, right in zip(column["b"].to_pylist(), utf8(column["left"]), utf8(column["right"])):
-            if b != known:  # pairs arrive ordered by b
+            if b != known:  # the pairs of one b mostly arrive together
                 known, items = b, shingles(right)
             own = shingles(left)
-            common = len(np.intersect1d(own, items, assume_unique=True))
-            links.append(100 * common >= SIMILARITY_PERCENT * (len(own) + len(items) - common))
-        yield pa.RecordBatch.from_arrays([column["a"], column["b"]], ["a", "b"]).filter(pa.array(links, pa.bool_()))
+            sizes.append((len(own), len(items), len(np.intersect1d(own, items, assume_unique=True))))
+        counts = [pa.array(values, pa.int64()) for values in zip(*sizes)] or [pa.array([], pa.int64())] * 3
+        yield pa.RecordBatch.from_arrays([column["a"], column["b"], *counts], ["a", "b", "size_a", "size_b", "common"])

@@ -12,12 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arribo.llm.components import stored
+from arribo.llm.conversations import longest_conversations, render_chat
 from arribo.llm.decontamination import find_contamination
+from arribo.llm.fingerprints import close_fingerprints, fingerprints, likeness, with_next_document
 from arribo.llm.near_duplicates import near_duplicate_groups
 from arribo.llm.packing import pack, token_pieces
+from arribo.llm.quality import score_quality, train
+from arribo.llm.repeated_strings import remove_repeated_strings
+from arribo.llm.substring_dedup import remove_repeated_passages
 from arribo.llm.token_counts import count_tokens
 
 TOKEN_LIMIT = 4096
+GOOD_QUALITY = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +79,77 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that another document keeps."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every text and of a half-replaced edit of it.
+
+    The second half of the edited text comes from the next document.  The
+    likenesses to the edit and to the next document show how well the
+    fingerprint tells related from unrelated texts; ``n_close`` counts the
+    other fingerprints of the corpus within three bits.
+    """
+    docs = with_next_document(_table(spark, folder, "documents").select("doc_id", "text"))
+    text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
+    n_chars = F.char_length(text)
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), n_chars - half), F.substring(following, F.lit(1), half))
+    both = docs.select(
+        "doc_id", "row_key", "next_key", n_chars.cast("long").alias("n_chars"), text.alias("text"), edited.alias("edited")
+    ).withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
+    versions = both.select(
+        "doc_id", "row_key", "next_key", "n_chars", "edited_sha256", F.posexplode(F.array("text", "edited")).alias("version", "text")
+    )
+    marked = fingerprints(versions)
+    marked = stored(marked, "fingerprints")
+    own = marked.where("version = 0").drop("version")
+    edits = marked.where("version = 1").select("row_key", F.col("fingerprint").alias("edit")).dropDuplicates(["row_key"])
+    nexts = own.select(F.col("row_key").alias("next_key"), F.col("fingerprint").alias("next")).dropDuplicates(["next_key"])
+    close = close_fingerprints(own).groupBy("fingerprint").agg(F.count("*").alias("n_close"))
+    joined = own.join(edits, "row_key").join(nexts, "next_key").join(close, "fingerprint", "left")
+    return joined.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.lpad(F.lower(F.hex("edit")), 16, "0").alias("edited_fingerprint"),
+        likeness(F.col("fingerprint"), F.col("edit")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
+        F.coalesce("n_close", F.lit(0)).cast("long").alias("n_close"),
+    )
+
+
+def held_out(id_col: str = "doc_id"):
+    """Whether a document belongs to the quarter never used for training."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, from a model of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = train(docs, _table(spark, folder, "labels").where(~held_out()))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Chat-formatted text of every conversation that no other one continues."""
+    return render_chat(longest_conversations(_table(spark, folder, "conversations")))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document in strings of 200 bytes that occur elsewhere."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_strings(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
