@@ -65,31 +65,36 @@ def _text_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for key, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
             for anchor, first, last in zip(*(column.tolist() for column in stretches(text))):
                 whole = digest(text[first : last + WINDOW], anchor - first)
-                rows.append((digest(text[anchor : anchor + GRAM]) - 2**63, whole - 2**63, key, first, last))
-        columns = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 5
-        yield pa.RecordBatch.from_arrays(columns, ["gram", "whole", "text_key", "first", "last"])
+                rows.append((digest(text[anchor : anchor + GRAM]) - 2**63, whole - 2**63, key, first, last, anchor))
+        columns = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 6
+        yield pa.RecordBatch.from_arrays(columns, ["gram", "whole", "text_key", "first", "last", "anchor"])
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            (part["gram"], key, part["first"], text[part["first"] : part["last"] + WINDOW])
+            (part["gram"], key, part["first"], part["anchor"] - part["first"], text[part["first"] : part["last"] + WINDOW])
             for key, text, parts in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist())
             for part in parts
         ]
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
         columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-        yield pa.RecordBatch.from_arrays(columns, ["gram", "text_key", "first", "stretch"])
+        yield pa.RecordBatch.from_arrays(columns, ["gram", "text_key", "first", "anchor", "stretch"])
 
 
 def repeated_windows(table: pa.Table) -> pa.Table:
-    """Window starts that occur in two of the stretches around one anchor."""
+    """Spans of the windows that occur in two of the stretches around one anchor.
+
+    All windows hold the anchor whole, so it is one symbol of the suffix array.
+    """
     texts, keys, firsts = table["stretch"].to_pylist(), table["text_key"].to_pylist(), table["first"].to_pylist()
     owner, offset, joined = [], [], []
-    for number, text in enumerate(texts):
-        joined += [byte + 1 for byte in text] + [0]
-        owner += [number] * (len(text) + 1)
-        offset += range(len(text) + 1)
+    for number, (text, anchor) in enumerate(zip(texts, table["anchor"].to_pylist())):
+        symbols = [*(byte + 1 for byte in text[:anchor]), 257, *(byte + 1 for byte in text[anchor + GRAM :]), 0]
+        joined += symbols
+        owner += [number] * len(symbols)
+        offset += range(anchor + 1)
+        offset += [len(text)] * (len(symbols) - anchor - 1)
     found, before, last = set(), None, None
     for start in suffix_array(joined):
         number, begin = owner[start], offset[start]
@@ -98,7 +103,13 @@ def repeated_windows(table: pa.Table) -> pa.Table:
             if window == before:
                 found |= {last, (number, begin)}
             before, last = window, (number, begin)
-    spans = [(keys[number], firsts[number] + begin, firsts[number] + begin + WINDOW) for number, begin in sorted(found)]
+    spans: list[list[int]] = []
+    for number, begin in sorted(found):
+        start = firsts[number] + begin
+        if (number, begin - 1) in found:
+            spans[-1][2] = start + WINDOW
+        else:
+            spans.append([keys[number], start, start + WINDOW])
     return pa.table({name: pa.array([span[i] for span in spans], pa.int64()) for i, name in enumerate(("text_key", "start", "end"))})
 
 
@@ -106,7 +117,7 @@ def _counted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         rows = [
             (xxhash.xxh3_64_intdigest(text[i : i + WINDOW]) - 2**63, key, first + i)
-            for key, first, text in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))
+            for key, first, text in zip(*(batch.column(i).to_pylist() for i in (1, 2, 4)))
             for i in range(len(text) - WINDOW + 1)
         ]
         columns = [pa.array([row[i] for row in rows], pa.int64()) for i in range(3)]
@@ -130,24 +141,27 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text") -> DataFram
     copies = texts.groupBy("text_key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end"))
     copies = copies.where((F.col("n") > 1) & (F.col("end") >= WINDOW)).select("text_key", F.lit(0).cast("long").alias("start"), F.col("end").cast("long"))
 
-    found = texts.mapInArrow(_text_stretches, "gram long, whole long, text_key long, first long, last long")
+    found = texts.mapInArrow(_text_stretches, "gram long, whole long, text_key long, first long, last long, anchor long")
     place = F.xxhash64("text_key", "first")
     again = found.groupBy("gram").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("gram")
     shared = stored(found.join(again, "gram"), "stretches")
     wholes = shared.groupBy("gram", "whole").agg(
-        F.min(place).alias("low"), F.max(place).alias("high"), F.min(F.struct("text_key", "first", "last")).alias("one")
+        F.min(place).alias("low"), F.max(place).alias("high"), F.min(F.struct("text_key", "first", "last", "anchor")).alias("one")
     )
     equal = shared.join(wholes.where("low < high").select("gram", "whole"), ["gram", "whole"], "left_semi")
     equal = equal.select("text_key", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("end"))
 
     sizes = wholes.groupBy("gram").agg(F.count("*").alias("different")).where("different > 1")
     different = wholes.join(sizes, "gram").select("different", "gram", "one.*")
-    wanted = different.groupBy("text_key").agg(F.collect_list(F.struct("gram", "first", "last")).alias("parts"))
+    wanted = different.groupBy("text_key").agg(F.collect_list(F.struct("gram", "first", "last", "anchor")).alias("parts"))
     sources = texts.join(wanted, "text_key").dropDuplicates(["text_key"]).select("text_key", "text", "parts")
-    cut = sources.mapInArrow(_cut_stretches, "gram long, text_key long, first long, stretch binary")
-    cut = stored(cut.join(sizes, "gram").select("gram", "text_key", "first", "stretch", "different"), "different")
+    cut = sources.mapInArrow(_cut_stretches, "gram long, text_key long, first long, anchor long, stretch binary")
+    cut = stored(cut.join(sizes, "gram").select("gram", "text_key", "first", "anchor", "stretch", "different"), "different")
     spans = "text_key long, start long, end long"
-    small = cut.where(F.col("different") <= GROUP_STRETCHES).drop("different").groupBy("gram").applyInArrow(repeated_windows, spans)
+    # Suffix arrays take time rather than space: many small partitions.
+    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = cut.where(F.col("different") <= GROUP_STRETCHES).drop("different").repartition(tasks, "gram")
+    small = small.groupBy("gram").applyInArrow(repeated_windows, spans)
     counted = cut.where(F.col("different") > GROUP_STRETCHES).mapInArrow(_counted_windows, "window long, text_key long, start long")
     place = F.xxhash64("text_key", "start")
     twice = counted.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("window")

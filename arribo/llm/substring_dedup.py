@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField
 from arribo.llm.batches import add_columns, utf8
 
 GEAR_WINDOW = 16
-CUT_MASK = np.uint32(31)
+CUT_MASK = np.uint32(15)
 MIN_CHUNK = 8
 MAX_CHUNK = 4096
 # Shorter repeats are common phrases and stay.
