@@ -47,6 +47,7 @@ _FIELDS = "_fields"
 
 
 _JSON_WHITE_SPACE = " \t\n\r"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def looks_like_object(value: Column | str = "value") -> Column:
@@ -61,7 +62,7 @@ def looks_like_object(value: Column | str = "value") -> Column:
 def parse_json_record(value: Column | str = "value") -> Column:
     """The payload parsed against the message schema (a struct keyed by the
     message's own key names); NULL unless it looks like one JSON object."""
-    return F.when(looks_like_object(value), F.from_json(payload_text(value), JSON_MESSAGE_SCHEMA))
+    return F.when(looks_like_object(value), F.from_json(payload_text(value), JSON_MESSAGE_SCHEMA, _STRICT_JSON))
 
 
 def json_record_fields(record: Column) -> list[Column]:

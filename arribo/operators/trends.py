@@ -97,7 +97,7 @@ def yearly_growth_by_nationality(raw: DataFrame) -> DataFrame:
     yearly = rows.groupBy("nationality", "year").agg(
         F.sum("total").cast("bigint").alias("total_visitors")
     )
-    prev = Window.partitionBy("nationality").orderBy("year").rangeBetween(-1, -1)
+    prev = Window.partitionBy("nationality").orderBy(F.col("year").cast("bigint")).rangeBetween(-1, -1)
     out = yearly.select(
         "nationality",
         "year",

@@ -89,14 +89,14 @@ def main(argv: list[str] | None = None) -> None:
     trigger = {"availableNow": True} if args.available_now else None
 
     if args.job == "explore":
-        threshold = args.threshold or jobs.REPORT_THRESHOLD
+        threshold = jobs.REPORT_THRESHOLD if args.threshold is None else args.threshold
         _show(jobs.explore_valued_periods(spark, _read_periods(spark, args), threshold), args.rows)
     elif args.job == "clean-export":
-        threshold = int(args.threshold or jobs.OUTLIER_THRESHOLD)
+        threshold = jobs.OUTLIER_THRESHOLD if args.threshold is None else args.threshold
         tables = jobs.clean_export(spark, _read(spark, args), args.output, threshold)
         _show({k: v for k, v in tables.items() if k not in ("cleaned", "sorted")}, args.rows)
     elif args.job == "report":
-        threshold = int(args.threshold or jobs.REPORT_THRESHOLD)
+        threshold = jobs.REPORT_THRESHOLD if args.threshold is None else args.threshold
         tables = jobs.arrivals_report(spark, _read(spark, args), threshold, args.top or 10)
         _show({k: v for k, v in tables.items() if k != "cleaned"}, args.rows)
     elif args.job == "publish":

@@ -5,7 +5,7 @@ Batch jobs return a dict of named DataFrames (the tables they report) and
 write their exports; nothing is collected to the driver except what a
 caller chooses to show.  Streaming jobs return the started query.  Paths,
 thresholds and sizes are parameters; the defaults are the values the
-original analysis used (5,000 and 50,000 visitors, top 10 and top 20).
+analysis uses (5,000 and 50,000 visitors, top 10 and top 20).
 """
 
 from __future__ import annotations

@@ -140,10 +140,11 @@ def watch(
     every_seconds: float = 5.0,
 ) -> None:
     """Call ``refresh`` every ``every_seconds`` while ``query`` is active,
-    and once more after it ends."""
+    and once more after it ends; raise the error of a query that failed."""
     while query.isActive:
         time.sleep(every_seconds)
         refresh()
+    run_to_end(query)
     refresh()
 
 

@@ -218,3 +218,11 @@ def test_projection_and_renaming_operators(spark):
     assert dropped.columns == ["nationality", "female", "Total"]
     assert project(dropped, ["Total", "nationality"]).columns == ["Total", "nationality"]
     assert with_percentage(dropped, "female", "Total", "female_pct").first()["female_pct"] == 75.0
+
+
+def test_json_that_is_not_strict_is_rejected(spark):
+    # Made-up payloads: single quotes, and a coordinate that is no number.
+    rows = [("{'Total': 5}",), ('{"Total": 5, "Latitud": "NaN"}',), ('{"Total": 5}',)]
+    decoded = decode_json_messages(spark.createDataFrame(rows, "value string").selectExpr("cast(value AS binary) AS value"))
+    assert [(row.total, row.latitude) for row in decoded.collect()][::2] == [(None, None), (5, None)]
+    assert decoded.where("isnan(latitude)").count() == 0
