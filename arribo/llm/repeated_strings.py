@@ -4,8 +4,10 @@ Every window of WINDOW bytes is assigned to the anchor inside it: the
 GRAM-byte string with the smallest hash.  Equal windows have equal anchors, so
 only windows around anchors that occur again can repeat.  Neighbouring
 windows of one anchor are handled as one stretch of text: equal stretches
-repeat as a whole, and the different stretches around one anchor are compared
-through a suffix array, where equal windows stand side by side.
+repeat as a whole.  Different stretches around one anchor are divided into
+pieces whose windows all hold the same CORE bytes, and meet again only where
+those are equal too.  What still differs there is compared through a suffix
+array, where equal windows stand side by side.
 """
 
 from __future__ import annotations
@@ -25,8 +27,11 @@ from arribo.llm.suffix_array import suffix_array
 
 WINDOW = 200
 GRAM = 64
-# Stretches around one anchor that one suffix array takes.
-GROUP_STRETCHES = 500
+CORE = 166
+# Different pieces around one core that one suffix array takes.
+GROUP_PIECES = 500
+
+STRETCH = "gram long, whole long, text_key long, first long, last long, anchor long"
 
 _CODES = np.random.default_rng(2).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -70,31 +75,48 @@ def _text_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays(columns, ["gram", "whole", "text_key", "first", "last", "anchor"])
 
 
-def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _core_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Divide stretches into pieces, with the core in the place of the anchor."""
+    digest = xxhash.xxh3_64_intdigest
+    width = WINDOW - CORE + 1
+    for batch in batches:
+        rows = []
+        for key, text, parts in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
+            for part in parts:
+                for core in range(part["anchor"], part["anchor"] - (WINDOW - GRAM) - 1, -width):
+                    first, last = max(part["first"], core - width + 1), min(part["last"], core)
+                    if first <= last:
+                        whole = digest(text[first : last + WINDOW], core - first)
+                        rows.append((digest(text[core : core + CORE]) - 2**63, whole - 2**63, key, first, last, core))
+        columns = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 6
+        yield pa.RecordBatch.from_arrays(columns, ["gram", "whole", "text_key", "first", "last", "anchor"])
+
+
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            (part["gram"], key, part["first"], part["anchor"] - part["first"], text[part["first"] : part["last"] + WINDOW])
+            (part["gram"], key, part["first"], part["anchor"] - part["first"], text[part["first"] : part["last"] + WINDOW], part["different"])
             for key, text, parts in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist())
             for part in parts
         ]
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
         columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-        yield pa.RecordBatch.from_arrays(columns, ["gram", "text_key", "first", "anchor", "stretch"])
+        yield pa.RecordBatch.from_arrays(columns, ["gram", "text_key", "first", "core", "piece", "different"])
 
 
 def repeated_windows(table: pa.Table) -> pa.Table:
-    """Spans of the windows that occur in two of the stretches around one anchor.
+    """Spans of the windows that occur in two of the pieces around one core.
 
-    All windows hold the anchor whole, so it is one symbol of the suffix array.
+    All windows hold the core whole, so it is one symbol of the suffix array.
     """
-    texts, keys, firsts = table["stretch"].to_pylist(), table["text_key"].to_pylist(), table["first"].to_pylist()
+    texts, keys, firsts = table["piece"].to_pylist(), table["text_key"].to_pylist(), table["first"].to_pylist()
     owner, offset, joined = [], [], []
-    for number, (text, anchor) in enumerate(zip(texts, table["anchor"].to_pylist())):
-        symbols = [*(byte + 1 for byte in text[:anchor]), 257, *(byte + 1 for byte in text[anchor + GRAM :]), 0]
+    for number, (text, core) in enumerate(zip(texts, table["core"].to_pylist())):
+        symbols = [*(byte + 1 for byte in text[:core]), 257, *(byte + 1 for byte in text[core + CORE :]), 0]
         joined += symbols
         owner += [number] * len(symbols)
-        offset += range(anchor + 1)
-        offset += [len(text)] * (len(symbols) - anchor - 1)
+        offset += range(core + 1)
+        offset += [len(text)] * (len(symbols) - core - 1)
     found, before, last = set(), None, None
     for start in suffix_array(joined):
         number, begin = owner[start], offset[start]
@@ -124,6 +146,26 @@ def _counted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays(columns, ["window", "text_key", "start"])
 
 
+def _equal_and_different(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of stretches that occur again, and one of each kind that shares its anchor with others."""
+    place = F.xxhash64("text_key", "first")
+    wholes = found.groupBy("gram", "whole").agg(
+        F.min(place).alias("low"), F.max(place).alias("high"), F.min(F.struct("text_key", "first", "last", "anchor")).alias("one")
+    )
+    equal = found.join(wholes.where("low < high").select("gram", "whole"), ["gram", "whole"], "left_semi")
+    sizes = wholes.groupBy("gram").agg(F.count("*").alias("different")).where("different > 1")
+    return (
+        equal.select("text_key", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("end")),
+        wholes.join(sizes, "gram").select("different", "gram", "one.*"),
+    )
+
+
+def _with_texts(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    parts = F.collect_list(F.struct("gram", "first", "last", "anchor", "different")).alias("parts")
+    wanted = stretches.groupBy("text_key").agg(parts)
+    return texts.join(wanted, "text_key").dropDuplicates(["text_key"]).select("text_key", "text", "parts")
+
+
 def remove_repeated_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add what is left of each text without its repeated strings.
 
@@ -133,41 +175,33 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text") -> DataFram
     columns of those names.  A null text is empty.  Every copy of a repeated
     row counts as another text.
 
-    Anchors with more than GROUP_STRETCHES different stretches do not fit one
-    suffix array; their windows are hashed and counted instead.
+    Cores with more than GROUP_PIECES different pieces do not fit one suffix
+    array; their windows are hashed and counted instead.
     """
     docs = docs.withColumn("text_key", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
     texts = docs.select("text_key", F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     copies = texts.groupBy("text_key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end"))
     copies = copies.where((F.col("n") > 1) & (F.col("end") >= WINDOW)).select("text_key", F.lit(0).cast("long").alias("start"), F.col("end").cast("long"))
 
-    found = texts.mapInArrow(_text_stretches, "gram long, whole long, text_key long, first long, last long, anchor long")
+    found = texts.mapInArrow(_text_stretches, STRETCH)
     place = F.xxhash64("text_key", "first")
     again = found.groupBy("gram").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("gram")
-    shared = stored(found.join(again, "gram"), "stretches")
-    wholes = shared.groupBy("gram", "whole").agg(
-        F.min(place).alias("low"), F.max(place).alias("high"), F.min(F.struct("text_key", "first", "last", "anchor")).alias("one")
-    )
-    equal = shared.join(wholes.where("low < high").select("gram", "whole"), ["gram", "whole"], "left_semi")
-    equal = equal.select("text_key", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("end"))
-
-    sizes = wholes.groupBy("gram").agg(F.count("*").alias("different")).where("different > 1")
-    different = wholes.join(sizes, "gram").select("different", "gram", "one.*")
-    wanted = different.groupBy("text_key").agg(F.collect_list(F.struct("gram", "first", "last", "anchor")).alias("parts"))
-    sources = texts.join(wanted, "text_key").dropDuplicates(["text_key"]).select("text_key", "text", "parts")
-    cut = sources.mapInArrow(_cut_stretches, "gram long, text_key long, first long, anchor long, stretch binary")
-    cut = stored(cut.join(sizes, "gram").select("gram", "text_key", "first", "anchor", "stretch", "different"), "different")
+    equal, different = _equal_and_different(stored(found.join(again, "gram"), "stretches"))
+    pieces = stored(_with_texts(different, texts).mapInArrow(_core_pieces, STRETCH), "pieces")
+    equal_pieces, different = _equal_and_different(pieces)
+    cut = "gram long, text_key long, first long, core long, piece binary, different long"
+    cut = stored(_with_texts(different, texts).mapInArrow(_cut_pieces, cut), "different")
     spans = "text_key long, start long, end long"
     # Suffix arrays take time rather than space: many small partitions.
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    small = cut.where(F.col("different") <= GROUP_STRETCHES).drop("different").repartition(tasks, "gram")
+    small = cut.where(F.col("different") <= GROUP_PIECES).drop("different").repartition(tasks, "gram")
     small = small.groupBy("gram").applyInArrow(repeated_windows, spans)
-    counted = cut.where(F.col("different") > GROUP_STRETCHES).mapInArrow(_counted_windows, "window long, text_key long, start long")
+    counted = cut.where(F.col("different") > GROUP_PIECES).mapInArrow(_counted_windows, "window long, text_key long, start long")
     place = F.xxhash64("text_key", "start")
     twice = counted.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("window")
     large = counted.join(twice, "window").select("text_key", "start", (F.col("start") + WINDOW).alias("end"))
 
-    removed = copies.unionByName(equal).unionByName(small).unionByName(large).distinct()
+    removed = copies.unionByName(equal).unionByName(equal_pieces).unionByName(small).unionByName(large).distinct()
     removed = removed.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("removed_parts"))
     fields = [StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]
 
