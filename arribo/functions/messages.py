@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arribo.functions.parsing import coordinates, parse_count_or_zero, parse_int
 from arribo.schema import (
@@ -59,17 +60,34 @@ def looks_like_object(value: Column | str = "value") -> Column:
     return text.startswith("{") & text.endswith("}")
 
 
-def parse_json_record(value: Column | str = "value") -> Column:
-    """The payload parsed against the message schema (a struct keyed by the
-    message's own key names); NULL unless it looks like one JSON object."""
-    return F.when(looks_like_object(value), F.from_json(payload_text(value), JSON_MESSAGE_SCHEMA, _STRICT_JSON))
+def parse_json_objects(value: Column | str = "value", schema: T.StructType = JSON_MESSAGE_SCHEMA) -> Column:
+    """The JSON objects of a payload, parsed against ``schema`` (keyed by the
+    message's own key names) as the only element of an array.
+
+    The array sits in an object of its own, so that a second value or a stray
+    bracket in the payload breaks the whole; :func:`only_object` takes the
+    record out in the next projection.
+    """
+    text = F.concat(F.lit('{"objects":['), payload_text(value), F.lit("]}"))
+    wrapped = T.StructType([T.StructField("objects", T.ArrayType(schema))])
+    return F.when(looks_like_object(value), F.from_json(text, wrapped, _STRICT_JSON))
+
+
+def only_object(parsed: Column) -> Column:
+    """The record of a payload that is exactly one JSON object, else NULL."""
+    return F.when(F.size(parsed["objects"]) == 1, parsed["objects"][0])
+
+
+def _json_string(field: Column) -> Column:
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
 def json_record_fields(record: Column) -> list[Column]:
     """Typed fields, in the library's column names, of a parsed record.
 
     ``year`` is the ``Año`` value when it is a JSON integer or a string of
-    digits within the 32-bit range; counts are JSON integers in range; the
+    digits within the 32-bit range; text fields are JSON strings; counts are
+    JSON integers in range; the
     coordinates are JSON numbers.  Absent keys and fields of the wrong JSON
     type are NULL; extra keys are ignored; an empty, cut-short or otherwise
     unparsable payload gives NULL in every field.
@@ -77,9 +95,9 @@ def json_record_fields(record: Column) -> list[Column]:
     year_text = record["Año"]
     return [
         F.when(year_text.rlike(r"^[0-9]+$"), year_text.try_cast("int")).alias("year"),
-        record["Mes"].alias("month"),
-        record["Nacionalidad"].alias("nationality"),
-        F.coalesce(record["Codigo Iso 3166"], record["Código Iso 3166"]).alias("iso_code"),
+        _json_string(record["Mes"]).alias("month"),
+        _json_string(record["Nacionalidad"]).alias("nationality"),
+        F.coalesce(_json_string(record["Codigo Iso 3166"]), _json_string(record["Código Iso 3166"])).alias("iso_code"),
         record["Femenino"].alias("female"),
         record["Masculino"].alias("male"),
         record["Total"].alias("total"),
@@ -90,8 +108,8 @@ def json_record_fields(record: Column) -> list[Column]:
 
 def decode_json_messages(messages: DataFrame, keep: Sequence[str] = (), value: str = "value") -> DataFrame:
     """``keep`` columns and the decoded fields of every JSON message."""
-    parsed = messages.select(*keep, parse_json_record(value).alias(_RECORD))
-    return parsed.select(*keep, *json_record_fields(F.col(_RECORD)))
+    parsed = messages.select(*keep, parse_json_objects(value).alias(_RECORD))
+    return parsed.select(*keep, *json_record_fields(only_object(F.col(_RECORD))))
 
 
 def _is_json_int32(field: Column) -> Column:
@@ -99,14 +117,13 @@ def _is_json_int32(field: Column) -> Column:
 
 
 def json_payload_kind(payload: Column, parsed: Column) -> Column:
-    """Decoding outcome of a JSON payload given its variant parse (NULL when
-    it is not one JSON object), the first
-    that applies: ``null``, ``empty`` (zero bytes), ``malformed`` (not one
+    """Decoding outcome of a JSON payload given its record with the counts as
+    variants (NULL when it is not one JSON object), the first that applies: ``null``, ``empty`` (zero bytes), ``malformed`` (not one
     JSON object), ``bad_field`` (a count key present but not a JSON integer
     within the 32-bit range), ``ok``."""
     bad_field = F.lit(False)
     for key in JSON_COUNT_KEYS:
-        field = F.try_variant_get(parsed, f"$.{key}", "variant")
+        field = parsed[key]
         bad_field = bad_field | (field.isNotNull() & ~F.coalesce(_is_json_int32(field), F.lit(False)))
     return (
         F.when(payload.isNull(), "null")
@@ -120,9 +137,9 @@ def json_payload_kind(payload: Column, parsed: Column) -> Column:
 def with_json_kind(messages: DataFrame, keep: Sequence[str] = (), value: str = "value") -> DataFrame:
     """``keep`` columns and the decoding outcome (``kind``) of every JSON
     message."""
-    variant = F.when(looks_like_object(value), F.try_parse_json(payload_text(value)))
-    parsed = messages.select(*keep, F.col(value).alias(_PAYLOAD), variant.alias(_PARSED))
-    return parsed.select(*keep, json_payload_kind(F.col(_PAYLOAD), F.col(_PARSED)).alias("kind"))
+    counts = T.StructType([T.StructField(key, T.VariantType()) for key in JSON_COUNT_KEYS])
+    parsed = messages.select(*keep, F.col(value).alias(_PAYLOAD), parse_json_objects(value, counts).alias(_PARSED))
+    return parsed.select(*keep, json_payload_kind(F.col(_PAYLOAD), only_object(F.col(_PARSED))).alias("kind"))
 
 
 def encode_json(fields: dict[str, Column]) -> Column:

@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arribo.operators import curation, quality
+from arribo.operators import curation
 from arribo.plans import jobs
 from arribo.session import build_session, fresh_dir
 from arribo.sources.csv_files import read_csv, read_csv_by_header
@@ -126,22 +126,13 @@ def main(argv: list[str] | None = None) -> None:
             keep_last=args.keep_snapshots,
         )
         k = args.top or 20
-
-        def refresh() -> None:
-            jobs.publish_live_table(spark, table)
-            spark.sql(jobs.live_leaderboard_sql(k=k)).show(k, truncate=False)
-
-        watch(query, refresh, args.refresh_seconds)
+        watch(query, lambda: jobs.show_live_leaderboard(spark, table, k), args.refresh_seconds)
     elif args.job == "quarantine":
-        clean, bad = quality.split_valid(_read(spark, args))
-        clean.write.mode("errorifexists").parquet(f"{args.output}/clean")
-        bad.write.mode("errorifexists").parquet(f"{args.output}/quarantine")
+        jobs.quarantine(_read(spark, args), args.output)
     elif args.job == "validate-periods":
-        valid, bad = quality.split_valued_periods(_read_periods(spark, args))
-        valid.write.mode("errorifexists").parquet(f"{args.output}/valid")
-        bad.write.mode("errorifexists").parquet(f"{args.output}/failing")
+        jobs.validate_periods(_read_periods(spark, args), args.output)
     elif args.job == "dedup":
-        quality.dedup_rows(_read(spark, args)).write.mode("errorifexists").parquet(args.output)
+        jobs.deduplicate(_read(spark, args), args.output)
     elif args.job == "upsert":
         version = curation.merge_latest(spark, args.output, _read(spark, args))
         print(f"curated table {args.output} at snapshot {version}")

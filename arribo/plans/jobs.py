@@ -4,8 +4,7 @@ streaming consumers.
 Batch jobs return a dict of named DataFrames (the tables they report) and
 write their exports; nothing is collected to the driver except what a
 caller chooses to show.  Streaming jobs return the started query.  Paths,
-thresholds and sizes are parameters; the defaults are the values the
-analysis uses (5,000 and 50,000 visitors, top 10 and top 20).
+thresholds and sizes are parameters with defaults (5,000 and 50,000 visitors, top 10 and top 20).
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from arribo.operators.analysis import (
 )
 from arribo.operators.cleaning import clean_for_export, report_rows, sorted_for_export
 from arribo.operators.profiling import describe, schema_report, summarize
+from arribo.operators.quality import dedup_rows, split_valid, split_valued_periods
 from arribo.operators.trends import count_by_year
 from arribo.sources.csv_files import write_csv
 from arribo.streaming.running import delimited_counts, json_running_sum
@@ -39,6 +39,18 @@ REPORT_THRESHOLD = 5000
 OUTLIER_THRESHOLD = 50000
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write each table to a folder of its name under ``out_dir``, failing if
+    it exists.  The writes are independent jobs and run side by side."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        writes = [
+            pool.submit(table.write.mode("errorifexists").parquet, f"{out_dir.rstrip('/')}/{name}")
+            for name, table in tables.items()
+        ]
+        for done in writes:
+            done.result()
+
+
 # --- valued periods --------------------------------------------------------
 
 
@@ -78,6 +90,14 @@ def explore_valued_periods(
     }
 
 
+def validate_periods(periods: DataFrame, out_dir: str) -> DataFrame:
+    """Write the valid and the failing periods as two tables; the failing
+    ones, with the reasons."""
+    valid, failing = split_valued_periods(periods)
+    write_tables({"valid": valid, "failing": failing}, out_dir)
+    return periods.sparkSession.read.parquet(f"{out_dir}/failing")
+
+
 # --- arrival batch jobs ----------------------------------------------------
 
 EXPORT_STATS = ["year", "female", "male", "total", "female_pct"]
@@ -147,6 +167,20 @@ def arrivals_report(
     }
 
 
+def quarantine(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write the rows that pass validation and those that fail it as two
+    tables; the failing ones, with the reasons."""
+    clean, failing = split_valid(raw)
+    write_tables({"clean": clean, "quarantine": failing}, out_dir)
+    return raw.sparkSession.read.parquet(f"{out_dir}/quarantine")
+
+
+def deduplicate(raw: DataFrame, path: str) -> DataFrame:
+    """Write one copy of each distinct row as a new table; that table."""
+    dedup_rows(raw).write.mode("errorifexists").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
 def arrival_messages(raw: DataFrame) -> DataFrame:
     """One JSON message per raw row: source_file, line_no and the value."""
     return raw.select(
@@ -225,6 +259,12 @@ def publish_live_table(spark: SparkSession, table_path: str, name: str = LEADERB
     return table
 
 
+def show_live_leaderboard(spark: SparkSession, table_path: str, k: int = 20) -> None:
+    """Print the ranking over the newest snapshot of a running table."""
+    publish_live_table(spark, table_path)
+    spark.sql(live_leaderboard_sql(k=k)).show(k, truncate=False)
+
+
 def leaderboard(table: DataFrame, k: int = 20) -> DataFrame:
     """Top ``k`` nationalities of a running-sum table."""
     return live_top(table, "total_visitantes", k, ties=["nationality"])

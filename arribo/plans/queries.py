@@ -23,7 +23,7 @@ from arribo.sources.csv_files import read_csv_back, write_csv
 from arribo.sources.tables import read_table, table_path
 from arribo.sources.topics import read_topic_files, write_topic_files
 from arribo.streaming import running
-from arribo.streaming.sinks import read_snapshot, run_to_end, to_append_table, to_snapshot_table
+from arribo.streaming.sinks import read_snapshot, run_to_end, to_append_table, to_snapshot_table, watch
 
 RAW = "arrivals_raw"
 CSV_LINES = "arrival_csv_lines"
@@ -31,6 +31,8 @@ JSON_MESSAGES = "arrival_messages"
 DELIMITED_MESSAGES = "arrival_lines"
 PERIODS = "valued_periods"
 
+# Message files that one micro-batch reads.
+FILES_PER_BATCH = 1000
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -216,19 +218,30 @@ def female_percentage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned report table of the arrivals report job."""
-    return jobs.arrivals_report(spark, _raw(spark, folder))["cleaned"]
+    """Write the tables of the arrivals report job into a new folder; the
+    cleaned report table."""
+    tables = jobs.arrivals_report(spark, _raw(spark, folder))
+    cleaned = tables.pop("cleaned")
+    jobs.write_tables(tables, fresh_dir(spark, "arrivals-report"))
+    return cleaned
 
 
 def arrivals_clean_export(spark: SparkSession, folder: str) -> DataFrame:
     """Run the clean-and-export job into a new folder; the cleaned table."""
     out = fresh_dir(spark, "arrivals-export")
-    return jobs.clean_export(spark, _raw(spark, folder), out)["cleaned"]
+    tables = jobs.clean_export(spark, _raw(spark, folder), out)
+    profiles = ["schema", "preview", "describe", "count_by_nationality"]
+    jobs.write_tables({name: tables[name] for name in profiles}, f"{out}/profiles")
+    return tables["cleaned"]
 
 
 def valued_periods_explore(spark: SparkSession, folder: str) -> DataFrame:
-    """Valued periods above 5,000 with their validity days."""
-    return jobs.explore_valued_periods(spark, read_table(spark, folder, PERIODS))["above"]
+    """Write the tables of the exploration job into a new folder; the valued
+    periods above 5,000 with their validity days."""
+    tables = jobs.explore_valued_periods(spark, read_table(spark, folder, PERIODS))
+    above = tables.pop("above")
+    jobs.write_tables(tables, fresh_dir(spark, "periods-explored"))
+    return above
 
 
 def valued_periods_sorted(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,8 +250,10 @@ def valued_periods_sorted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valued_periods_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Valued periods failing a check, with the reasons."""
-    return quality.valued_period_failures(read_table(spark, folder, PERIODS))
+    """Set valued periods failing a check apart from the valid ones, in new
+    tables; the failing ones with the reasons."""
+    failing = jobs.validate_periods(read_table(spark, folder, PERIODS), fresh_dir(spark, "periods-checked"))
+    return failing.select("period_id", "reasons")
 
 
 def arrivals_publish_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,8 +270,7 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "report-csv")
     cleaned = cleaning.report_rows(_raw(spark, folder))
     write_csv(cleaned, out)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cleaned.schema.fields)
-    return read_csv_back(spark, out, schema)
+    return read_csv_back(spark, out, cleaned.schema)
 
 
 # --- profiles -----------------------------------------------------------------------
@@ -292,8 +306,10 @@ def arrivals_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrivals_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows failing validation, with the reasons."""
-    return quality.quarantine(_raw(spark, folder))
+    """Write valid and failing raw rows to two new tables; the failing ones
+    with the reasons."""
+    failing = jobs.quarantine(_raw(spark, folder), fresh_dir(spark, "arrivals-checked"))
+    return failing.select("source_file", "line_no", "reasons")
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,8 +318,8 @@ def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrivals_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """One copy of each distinct raw row."""
-    return quality.dedup_rows(_raw(spark, folder))
+    """One copy of each distinct raw row, written as a new table."""
+    return jobs.deduplicate(_raw(spark, folder), f"{fresh_dir(spark, 'arrivals-distinct')}/table")
 
 
 def iso_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,7 +398,7 @@ def delimited_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return read_topic_files(spark, table_path(folder, table))
+    return read_topic_files(spark, table_path(folder, table), FILES_PER_BATCH)
 
 
 def _run_snapshot(spark: SparkSession, sdf: DataFrame, purpose: str, schema: str) -> DataFrame:
@@ -392,11 +408,11 @@ def _run_snapshot(spark: SparkSession, sdf: DataFrame, purpose: str, schema: str
 
 
 def stream_delimited_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running message count per nationality over the delimited topic, as
-    the counting job keeps it (here without printing)."""
+    """Running message count per nationality over the delimited topic,
+    printed after every micro-batch."""
     base = fresh_dir(spark, "delimited-counts")
     query = jobs.stream_delimited_counts(
-        _stream(spark, folder, DELIMITED_MESSAGES), f"{base}/checkpoint", f"{base}/table", AVAILABLE_NOW, print_rows=0
+        _stream(spark, folder, DELIMITED_MESSAGES), f"{base}/checkpoint", f"{base}/table", AVAILABLE_NOW
     )
     run_to_end(query)
     return read_snapshot(spark, f"{base}/table", "nationality string, count bigint")
@@ -410,13 +426,13 @@ def stream_running_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_json_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Top twenty nationalities of the running visitor sum, asked with SQL
-    of the live table ``top_paises`` as the leaderboard job does."""
+    of the live table ``top_paises`` every five seconds while the stream runs
+    and after its end."""
     base = fresh_dir(spark, "leaderboard")
     query = jobs.stream_leaderboard(
         _stream(spark, folder, JSON_MESSAGES), f"{base}/checkpoint", f"{base}/table", trigger=AVAILABLE_NOW
     )
-    run_to_end(query)
-    jobs.publish_live_table(spark, f"{base}/table")
+    watch(query, lambda: jobs.show_live_leaderboard(spark, f"{base}/table"))
     return spark.sql(jobs.live_leaderboard_sql(k=20))
 
 

@@ -89,14 +89,16 @@ TOPIC_SCHEMA = T.StructType(
 
 # JSON message record.  Producers send the year as text, so it is read as a
 # string and validated afterwards; counts must be JSON integers and the
-# coordinates JSON numbers.  Both spellings of the country-code key are read.
+# coordinates JSON numbers.  Text fields are variants, which keep their JSON
+# type, so that a number is not taken for text.  Both spellings of the
+# country-code key are read.
 JSON_MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("Año", T.StringType()),
-        T.StructField("Mes", T.StringType()),
-        T.StructField("Nacionalidad", T.StringType()),
-        T.StructField("Codigo Iso 3166", T.StringType()),
-        T.StructField("Código Iso 3166", T.StringType()),
+        T.StructField("Mes", T.VariantType()),
+        T.StructField("Nacionalidad", T.VariantType()),
+        T.StructField("Codigo Iso 3166", T.VariantType()),
+        T.StructField("Código Iso 3166", T.VariantType()),
         T.StructField("Femenino", T.IntegerType()),
         T.StructField("Masculino", T.IntegerType()),
         T.StructField("Total", T.IntegerType()),

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from arribo.functions.messages import decode_delimited_messages, decode_json_messages, delimited_fields
 from arribo.functions.parsing import month_number
 
+# Shares in which the copies of one payload are reduced before they meet.
+SALTS = 16
+
 
 def decoded_json_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, timestamp and the decoded JSON fields."""
@@ -47,11 +50,15 @@ def distinct_payload_totals(messages: DataFrame) -> DataFrame:
 
     Payloads are deduplicated on their SHA-256 digest, so the state keeps 32
     bytes per distinct payload rather than the payload itself; all NULL
-    payloads are one payload.
+    payloads are one payload.  Copies are first reduced within SALTS shares
+    of the offsets, so a payload resent very often is spread over as many
+    tasks.
     """
     digest = F.sha2(F.col("value"), 256).alias("payload_digest")
-    unique = messages.select("value", digest).dropDuplicates(["payload_digest"])
-    rows = decode_json_messages(unique).select("nationality", "total")
+    salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(SALTS)).alias("salt")
+    decoded = decode_json_messages(messages.select("value", digest, salt), ["payload_digest", "salt"])
+    rows = decoded.select("payload_digest", "salt", "nationality", "total")
+    rows = rows.dropDuplicates(["payload_digest", "salt"]).dropDuplicates(["payload_digest"])
     return rows.groupBy("nationality").agg(
         F.sum("total").cast("bigint").alias("total_visitantes"),
         F.count(F.lit(1)).alias("payloads"),

@@ -19,7 +19,6 @@ the cluster.
 from __future__ import annotations
 
 import re
-import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -66,7 +65,13 @@ def to_snapshot_table(
     With ``keep_last``, a long-running query removes the older snapshots it
     wrote itself in this run, keeping the newest ``keep_last``; snapshots of
     earlier runs are never touched.
+
+    Batches are numbered by the checkpoint.  A new checkpoint would start
+    again below the snapshots of an earlier one, so it needs a new ``path``.
     """
+    spark = sdf.sparkSession
+    if _latest_snapshot(spark, path) and not _exists(spark, f"{checkpoint}/metadata"):
+        raise FileExistsError(f"{path} holds the table of another checkpoint than {checkpoint}")
     written: list[str] = []
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
@@ -87,6 +92,11 @@ def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -141,8 +151,7 @@ def watch(
 ) -> None:
     """Call ``refresh`` every ``every_seconds`` while ``query`` is active,
     and once more after it ends; raise the error of a query that failed."""
-    while query.isActive:
-        time.sleep(every_seconds)
+    while not query.awaitTermination(every_seconds):
         refresh()
     run_to_end(query)
     refresh()
