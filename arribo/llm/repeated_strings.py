@@ -12,6 +12,7 @@ array, where equal windows stand side by side.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ GRAM = 64
 CORE = 166
 # Different pieces around one core that one suffix array takes.
 GROUP_PIECES = 500
+SPANS_PER_BATCH = 10_000
 
 STRETCH = "gram long, whole long, text_key long, first long, last long, anchor long"
 
@@ -104,14 +106,34 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["gram", "text_key", "first", "core", "piece", "different"])
 
 
-def repeated_windows(table: pa.Table) -> pa.Table:
+def _windows_by_core(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated windows of pieces that arrive sorted by their core."""
+    rows = itertools.chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+    spans: list[list[int]] = []
+    for _, pieces in itertools.groupby(rows, key=lambda row: row[0]):
+        spans += repeated_windows([row[1:] for row in pieces])
+        if len(spans) >= SPANS_PER_BATCH:
+            yield _span_batch(spans)
+            spans = []
+    yield _span_batch(spans)
+
+
+def _span_batch(spans: list[list[int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {name: pa.array([span[i] for span in spans], pa.int64()) for i, name in enumerate(("text_key", "start", "end"))}
+    )
+
+
+def repeated_windows(pieces: list[tuple[int, int, int, bytes]]) -> list[list[int]]:
     """Spans of the windows that occur in two of the pieces around one core.
 
-    All windows hold the core whole, so it is one symbol of the suffix array.
+    A piece is the key of its text, its start there, the place of the core in
+    it, and its bytes; a span is the key, start and end.  All windows hold the
+    core whole, so it is one symbol of the suffix array.
     """
-    texts, keys, firsts = table["piece"].to_pylist(), table["text_key"].to_pylist(), table["first"].to_pylist()
+    keys, firsts, cores, texts = zip(*pieces)
     owner, offset, joined = [], [], []
-    for number, (text, core) in enumerate(zip(texts, table["core"].to_pylist())):
+    for number, (text, core) in enumerate(zip(texts, cores)):
         symbols = [*(byte + 1 for byte in text[:core]), 257, *(byte + 1 for byte in text[core + CORE :]), 0]
         joined += symbols
         owner += [number] * len(symbols)
@@ -132,7 +154,7 @@ def repeated_windows(table: pa.Table) -> pa.Table:
             spans[-1][2] = start + WINDOW
         else:
             spans.append([keys[number], start, start + WINDOW])
-    return pa.table({name: pa.array([span[i] for span in spans], pa.int64()) for i, name in enumerate(("text_key", "start", "end"))})
+    return spans
 
 
 def _counted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +217,7 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text") -> DataFram
     # Suffix arrays take time rather than space: many small partitions.
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     small = cut.where(F.col("different") <= GROUP_PIECES).drop("different").repartition(tasks, "gram")
-    small = small.groupBy("gram").applyInArrow(repeated_windows, spans)
+    small = small.sortWithinPartitions("gram").mapInArrow(_windows_by_core, spans)
     counted = cut.where(F.col("different") > GROUP_PIECES).mapInArrow(_counted_windows, "window long, text_key long, start long")
     place = F.xxhash64("text_key", "start")
     twice = counted.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("window")
