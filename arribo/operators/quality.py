@@ -32,6 +32,7 @@ from arribo.functions.parsing import (
     strip_ws,
 )
 from arribo.schema import ISO_HEADERS, UNSPECIFIED_HEADER
+from arribo.sources.intermediate import stored
 
 
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
@@ -178,7 +179,8 @@ def late_revisions(raw: DataFrame) -> DataFrame:
     A file's period is the (year, month) held by most of its rows, ties to
     the latest period.  Rows are counted per (file, period) with partial
     aggregation, the winner per file is a ``max`` over (rows, year, month),
-    and the small per-file table is joined back to the rows.
+    and the per-file table is stored and joined back to the rows, so the
+    planner sees whether it is small enough to broadcast.
     """
     rows = raw.select(
         "source_file",
@@ -194,7 +196,7 @@ def late_revisions(raw: DataFrame) -> DataFrame:
         F.col("period.year").alias("file_year"),
         F.col("period.month_no").alias("file_month_no"),
     )
-    joined = rows.join(per_file, "source_file")
+    joined = rows.join(stored(per_file, "file-periods"), "source_file")
     earlier = (F.col("year") < F.col("file_year")) | (
         (F.col("year") == F.col("file_year")) & (F.col("month_no") < F.col("file_month_no"))
     )

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from arribo.functions.messages import decode_delimited_messages, decode_json_messages
 from arribo.functions.parsing import parse_count_or_zero, percentage
-from arribo.operators import analysis, cleaning, curation, profiling, quality, trends
+from arribo.operators import analysis, cleaning, consolidation, curation, profiling, quality, trends
 from arribo.plans import jobs
 from arribo.schema import JSON_TOPIC
 from arribo.session import fresh_dir
+from arribo.sources.csv_files import export_file_totals as file_totals
 from arribo.sources.csv_files import read_csv_back, write_csv
 from arribo.sources.tables import read_table, table_path
 from arribo.sources.topics import read_topic_files, write_topic_files
@@ -337,6 +338,22 @@ def count_mismatch_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.count_mismatch_rows(_raw(spark, folder))
 
 
+def consolidated_visitor_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors per year and nationality, spellings merged and reloads and
+    revisions counted once."""
+    return consolidation.consolidated_visitor_totals(_raw(spark, folder))
+
+
+def iso_code_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row with its country code, missing ones filled in."""
+    return consolidation.repair_iso_codes(_raw(spark, folder))
+
+
+def export_file_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows and visitors of each exported CSV file."""
+    return file_totals(read_table(spark, folder, CSV_LINES))
+
+
 def late_revisions_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows revising an earlier month than their file's period."""
     return quality.late_revisions(_raw(spark, folder))
