@@ -9,6 +9,7 @@ pair, so a score is a sum of table entries, one per feature and pair.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import nlargest
 from itertools import combinations
 
 import numpy as np
@@ -49,7 +50,7 @@ def features(text: bytes) -> list[float]:
         len(set(words)) / n_words,
         len(set(lines)) / n_lines,
         float(np.log1p(len(words) / n_lines)),
-        sum(map(len, sorted(words[:2000], key=len)[-5:])) / 5,
+        sum(nlargest(5, map(len, words))) / 5,
     ]
 
 

@@ -13,7 +13,7 @@ from arribo.llm.conversations import longest_conversations, render_chat
 from arribo.llm.decontamination import find_contamination
 from arribo.llm.fingerprints import BITS, RADIUS, close_fingerprints, fingerprints
 from arribo.llm.packing import pack, token_pieces
-from arribo.llm.quality import fit, score_quality, train
+from arribo.llm.quality import features, fit, score_quality, train
 from arribo.llm.token_counts import count_tokens
 from tests.conftest import data_dir
 
@@ -77,6 +77,13 @@ def test_quality_model_learns_an_interaction():
     assert ((model.score(rows[3000:]) > 0.5) == labels[3000:]).mean() > 0.85
 
 
+def test_quality_features_see_long_words_at_the_end():
+    text = b"word " * 5000
+    assert features(text)[-1] == 4
+    assert features(text + b" ".join([b"x" * 104] * 2))[-1] == (2 * 104 + 3 * 4) / 5
+    assert features(b"")[-1] == 0
+
+
 def test_quality_without_labels_scores_one_half(docs, spark):
     model = train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert {row.score for row in score_quality(docs, model).collect()} == {0.5}
