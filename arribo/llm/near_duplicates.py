@@ -107,7 +107,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links connect.  Columns: ``doc_id``; ``row_key``, a hash of id and text
     that finds the row again; ``n_shingles``, the size of the set;
     ``component_id``, the smallest id of the group; ``kept``, whether that is
-    the document itself.
+    the document itself; ``root``, a number of the group's own, null for a
+    document that cannot be linked.
 
     A null, empty or blank text has an empty set and is linked with nothing.
     Repeated rows and repeated ids each keep their row.  Rows without an id
@@ -146,11 +147,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     members = _with_roots(classes.select("node", "least_id"), roots)
     groups = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    labels = members.join(groups, "root").select("node", "component_id")
+    labels = members.join(groups, "root").select("node", "component_id", "root")
     result = sketches.drop("signature").join(labels, "node", "left")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return result.select(
-        "doc_id", "row_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "row_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "root"
     )
 
 

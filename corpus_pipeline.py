@@ -27,9 +27,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near duplicates, the one with the least id."""
-    kept = near_duplicate_groups(docs).where("kept").select("row_key").distinct()
-    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").select(*docs.columns)
+    """One document of every group of near duplicates, the one with the least id.
+
+    Where several have that id, or none of the group has one, the least
+    ``row_key`` decides.  Rows that repeat both id and text are one document
+    and leave one row.  Texts without words are in no group and all stay.
+    """
+    groups = near_duplicate_groups(docs).where("kept").withColumn("alone", F.expr("if(root IS NULL, row_key, NULL)"))
+    kept = groups.groupBy("root", "alone").agg(F.min("row_key").alias("row_key"), F.count("*").alias("n"))
+    kept = stored(kept.select("row_key", F.expr("root IS NOT NULL AND n > 1").alias("repeated")), "kept")
+    found = docs.withColumn("row_key", row_key()).join(kept, "row_key")
+    single = found.where("repeated").dropDuplicates(["row_key"])
+    return found.where("NOT repeated").unionByName(single).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

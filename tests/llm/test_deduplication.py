@@ -12,6 +12,7 @@ from arribo.llm.near_duplicates import near_duplicate_groups
 from arribo.llm.repeated_strings import WINDOW, remove_repeated_strings
 from arribo.llm.substring_dedup import remove_repeated_passages
 from arribo.llm.suffix_array import suffix_array
+from corpus_pipeline import keep_one_of_near_duplicates
 
 SCHEMA = "doc_id long, text string, kept string, row_key string"
 
@@ -66,6 +67,19 @@ def test_near_duplicates(spark, rows):
     assert all(row.kept == (row.doc_id == row.component_id) for row in groups if row.doc_id is not None)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(8)
+    base, second, third, fourth = (_words(rng, 80) for _ in range(4))
+    near = " ".join([*base[:-2], "zz", "zz"])
+    texts = {"base": " ".join(base), "near": near, "second": " ".join(second), "third": " ".join(third), "fourth": " ".join(fourth)}
+    rows = [(1, texts["base"])] * 3 + [(1, near), (2, near), (1, texts["second"]), (7, texts["second"])]
+    rows += [(None, texts["third"]), (None, texts["third"]), (None, texts["fourth"]), (9, ""), (9, ""), (None, None), (None, None)]
+    kept = keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    names = {text: name for name, text in texts.items()} | {near: "base"}
+    found = Counter((row.doc_id, names.get(row.text, row.text)) for row in kept)
+    assert found == {(1, "base"): 1, (1, "second"): 1, (None, "third"): 1, (None, "fourth"): 1, (9, ""): 2, (None, None): 2}
+
+
 def test_repeated_passage_stays_once(spark, rows):
     result = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     passages = [row for row in result if row.doc_id in (4, 5, 6, 7)]
