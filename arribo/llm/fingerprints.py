@@ -26,22 +26,26 @@ def _terms(text: Column) -> Column:
 def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace the text column by ``fingerprint``, a long of 64 voted bits.
 
-    The other columns are the grouping key: rows equal in all of them are one
-    document, whose fingerprint repeating does not change.  A null or empty
-    text has the fingerprint of one empty word.
+    The other columns are the grouping key and must tell texts apart.  Rows
+    equal in all of them vote together, which leaves their fingerprint as it
+    is, and each gets its row back.  A null or empty text has the fingerprint
+    of one empty word.
     """
     keys = [name for name in texts.columns if name != text_col]
-    votes = texts.select(*keys, F.explode(_terms(F.col(text_col))).alias("vote"))
+    votes = texts.select(*keys, F.posexplode(_terms(F.col(text_col))).alias("place", "vote"))
     # Each sum counts two bits, 32 apart, in the two halves of one long.
     counts = [F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(F.lit(_LANES))).alias(f"votes_{bit}") for bit in range(32)]
-    counted = votes.groupBy(*keys).agg(F.count("*").alias("terms"), *counts)
+    # Every text has a first term, so these count the rows.
+    rows = F.count_if(F.col("place") == 0).alias("rows")
+    counted = votes.groupBy(*keys).agg(F.count("*").alias("terms"), rows, *counts)
     value = F.lit(0).cast("long")
     for bit in range(32):
         low = F.col(f"votes_{bit}").bitwiseAND(F.lit(0xFFFFFFFF))
         high = F.shiftrightunsigned(f"votes_{bit}", 32)
         for place, count in ((bit, low), (bit + 32, high)):
             value = value.bitwiseOR(F.shiftleft((count * 2 > F.col("terms")).cast("long"), place))
-    return counted.select(*keys, value.alias("fingerprint"))
+    marked = counted.select(*keys, value.alias("fingerprint"), F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row"))
+    return marked.select(*keys, "fingerprint")
 
 
 def likeness(a: Column, b: Column) -> Column:

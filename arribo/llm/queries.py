@@ -109,10 +109,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     marked = fingerprints(versions)
     marked = stored(marked, "fingerprints")
     own = marked.where("version = 0").drop("version")
-    edits = marked.where("version = 1").select("row_key", F.col("fingerprint").alias("edit")).dropDuplicates(["row_key"])
+    edits = marked.where("version = 1").select("row_key", "next_key", F.col("fingerprint").alias("edit")).dropDuplicates(["row_key", "next_key"])
     nexts = own.select(F.col("row_key").alias("next_key"), F.col("fingerprint").alias("next")).dropDuplicates(["next_key"])
     close = close_fingerprints(own).groupBy("fingerprint").agg(F.count("*").alias("n_close"))
-    joined = own.join(edits, "row_key").join(nexts, "next_key").join(close, "fingerprint", "left")
+    joined = own.join(edits, ["row_key", "next_key"]).join(nexts, "next_key").join(close, "fingerprint", "left")
     return joined.select(
         "doc_id",
         "n_chars",

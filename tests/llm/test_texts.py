@@ -14,6 +14,7 @@ from arribo.llm.decontamination import find_contamination
 from arribo.llm.fingerprints import BITS, RADIUS, close_fingerprints, fingerprints
 from arribo.llm.packing import pack, token_pieces
 from arribo.llm.quality import features, fit, score_quality, train
+from arribo.llm.queries import document_fingerprints
 from arribo.llm.token_counts import count_tokens
 from tests.conftest import data_dir
 
@@ -70,6 +71,17 @@ def test_close_fingerprints_equal_brute_force(spark, docs):
     assert {tuple(row) for row in close_fingerprints(frame).collect()} == near
 
 
+def test_repeated_documents_keep_their_rows_and_edits(spark, workdir):
+    text, other = "one two three four five six", "seven eight nine ten eleven"
+    rows = [(2, text)] * 4 + [(1, other)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    edits = [text[:14] + text[:13], text[:14] + other[:13], other[:14] + text[:13]]
+    marked = fingerprints(spark.createDataFrame([*enumerate(edits)], "edit long, text string")).collect()
+    own, last, lowest = (f"{row.fingerprint % 2**64:016x}" for row in sorted(marked))
+    found = sorted((row.doc_id, row.edited_fingerprint) for row in document_fingerprints(spark, workdir).collect())
+    assert found == sorted([(2, own)] * 3 + [(2, last), (1, lowest)])
+
+
 def test_quality_model_learns_an_interaction():
     rows = np.random.default_rng(3).normal(size=(4000, 3))
     labels = ((rows[:, 0] > 0) ^ (rows[:, 1] > 0)).astype(float)
