@@ -32,10 +32,19 @@ def write_warc(pages: DataFrame, path: str) -> None:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of WARC files: page_id, url, html and the whole record."""
+    """The records of WARC files: page_id, url, html and the whole record.
+
+    Only the last record of a file still has the separator behind it.  The
+    length in its header tells that from line ends of the page itself.
+    """
     raw = spark.read.option("lineSep", f"{_BETWEEN}{_START}").text(path)
-    record = F.regexp_replace(F.regexp_replace("value", f"^{_START}", ""), f"{_BETWEEN}$", "")
-    records = raw.select(record.alias("record"))
+    records = raw.select(F.regexp_replace("value", f"^{_START}", "").alias("record")).selectExpr(
+        "record",
+        r"locate('\r\n\r\n', record) + 3 AS head",
+        r"try_cast(regexp_extract(record, '(?:^|\r\n)Content-Length: ([0-9]+)', 1) AS bigint) AS length",
+    )
+    followed = r"endswith(record, '\r\n\r\n') AND octet_length(record) = octet_length(left(record, head)) + length + 4"
+    records = records.selectExpr(f"if({followed}, left(record, char_length(record) - 4), record) AS record")
     return records.select(
         F.expr("try_cast(regexp_extract(record, 'urn:page:([0-9]+)', 1) AS bigint)").alias("page_id"),
         F.regexp_extract("record", r"WARC-Target-URI: ([^\r\n]*)", 1).alias("url"),

@@ -113,6 +113,8 @@ def test_only_longest_snapshots_are_rendered(spark):
 
 def test_archive_round_trip_and_audit(spark, workdir):
     pages = spark.range(300).selectExpr("id AS page_id", "concat('http://x/', id) AS url", "concat('<p>\\r\\n\\r\\n', id, 'é</p>\\n') AS html")
+    ends = "CASE page_id % 5 WHEN 1 THEN '' WHEN 2 THEN concat(html, '\\r\\n\\r\\n') ELSE html END"
+    pages = pages.withColumn("html", F.expr(ends))
     write_warc(pages, f"{workdir}/a")
     # Made-up damage: one page altered, one missing.
     write_warc(pages.where("page_id <> 7").withColumn("html", F.expr("if(page_id = 200, 'lost', html)")), f"{workdir}/b")
