@@ -66,11 +66,14 @@ def parse_json_objects(value: Column | str = "value", schema: T.StructType = JSO
 
     The array sits in an object of its own, so that a second value or a stray
     bracket in the payload breaks the whole; :func:`only_object` takes the
-    record out in the next projection.
+    record out in the next projection.  A payload with closing brackets could
+    end that array itself and add keys behind it, so its wrapping object must
+    also have no second key; other payloads are spared that check.
     """
     text = F.concat(F.lit('{"objects":['), payload_text(value), F.lit("]}"))
     wrapped = T.StructType([T.StructField("objects", T.ArrayType(schema))])
-    return F.when(looks_like_object(value), F.from_json(text, wrapped, _STRICT_JSON))
+    closed = payload_text(value).contains("]") & (F.size(F.json_object_keys(text)) > 1)
+    return F.when(looks_like_object(value) & ~closed, F.from_json(text, wrapped, _STRICT_JSON))
 
 
 def only_object(parsed: Column) -> Column:
@@ -82,6 +85,14 @@ def _json_string(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
+def _json_year(field: Column) -> Column:
+    """A JSON integer, or a JSON string of digits, within the 32-bit range."""
+    text = _json_string(field)
+    return F.when(F.schema_of_variant(field) == "BIGINT", F.try_variant_get(field, "$", "int")).when(
+        text.rlike(r"^[0-9]+$"), text.try_cast("int")
+    )
+
+
 def json_record_fields(record: Column) -> list[Column]:
     """Typed fields, in the library's column names, of a parsed record.
 
@@ -92,9 +103,8 @@ def json_record_fields(record: Column) -> list[Column]:
     type are NULL; extra keys are ignored; an empty, cut-short or otherwise
     unparsable payload gives NULL in every field.
     """
-    year_text = record["Año"]
     return [
-        F.when(year_text.rlike(r"^[0-9]+$"), year_text.try_cast("int")).alias("year"),
+        _json_year(record["Año"]).alias("year"),
         _json_string(record["Mes"]).alias("month"),
         _json_string(record["Nacionalidad"]).alias("nationality"),
         F.coalesce(_json_string(record["Codigo Iso 3166"]), _json_string(record["Código Iso 3166"])).alias("iso_code"),

@@ -87,14 +87,13 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-# JSON message record.  Producers send the year as text, so it is read as a
-# string and validated afterwards; counts must be JSON integers and the
-# coordinates JSON numbers.  Text fields are variants, which keep their JSON
-# type, so that a number is not taken for text.  Both spellings of the
+# JSON message record.  Counts must be JSON integers and the coordinates JSON
+# numbers.  The year and the text fields are variants, which keep their JSON
+# type: a year may be a number or a text, and a number is no text.  Both spellings of the
 # country-code key are read.
 JSON_MESSAGE_SCHEMA = T.StructType(
     [
-        T.StructField("Año", T.StringType()),
+        T.StructField("Año", T.VariantType()),
         T.StructField("Mes", T.VariantType()),
         T.StructField("Nacionalidad", T.VariantType()),
         T.StructField("Codigo Iso 3166", T.VariantType()),

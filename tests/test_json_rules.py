@@ -24,6 +24,8 @@ PAYLOADS = [
     ('{"Nacionalidad":"Alfa","Total":7.5}', "Alfa", None, "bad_field"),
     ('{"Nacionalidad":"Alfa","Total":3000000000}', "Alfa", None, "bad_field"),
     ('{"Nacionalidad":"Alfa","Latitud":"NaN","Longitud":1.5}', "Alfa", None, "ok"),
+    ('{"Total":5,"Nacionalidad":"X"}],"x":[{}', None, None, "malformed"),
+    ('{"Nacionalidad":"Alfa [x]","Total":7}', "Alfa [x]", 7, "ok"),
     ("{}", None, None, "ok"),
     ("[]", None, None, "malformed"),
     ("", None, None, "empty"),
@@ -45,3 +47,10 @@ def test_payloads(spark, ansi):
     got = [(text, decoded[i]["nationality"], decoded[i]["total"], kinds[i]) for i, (text, *_) in enumerate(PAYLOADS)]
     assert got == PAYLOADS
     assert decoded[13]["latitude"] is None and decoded[13]["longitude"] == 1.5
+
+
+def test_years(spark):
+    years = [("-5", -5), ("2019", 2019), ('"2019"', 2019), ('"-5"', None), ("5.0", None), ("3000000000", None), ("null", None), ('" 5"', None)]
+    messages = spark.createDataFrame([(i, f'{{"Año":{text}}}'.encode()) for i, (text, _) in enumerate(years)], "offset int, value binary")
+    decoded = {row["offset"]: row["year"] for row in decode_json_messages(messages, ["offset"]).collect()}
+    assert [decoded[i] for i in range(len(years))] == [year for _, year in years]

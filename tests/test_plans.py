@@ -78,7 +78,7 @@ def test_no_pairwise_joins(spark, name):
 def test_each_message_is_parsed_once(spark):
     assert _plan(queries.json_decode(spark, data_dir("sf0.001"))).count("from_json(") == 1
     kinds = _plan(queries.message_decode_errors(spark, data_dir("sf0.001")))
-    assert kinds.count("parseJson(") == 1
+    assert kinds.count("from_json(") == 1
 
 
 def test_sorted_export_parses_only_the_key_before_sorting(spark):
