@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arribo.llm.anchor_groups import fingerprint_groups
+from arribo.llm.collocations import collocations
 from arribo.llm.components import stored
 from arribo.llm.conversations import longest_conversations, render_chat
 from arribo.llm.decontamination import find_contamination
@@ -153,3 +155,14 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def fingerprint_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group that close ones form."""
+    groups = fingerprint_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
