@@ -62,9 +62,15 @@ def _half(size: Column) -> Column:
     return F.floor((size - 1) / 2).cast("int")
 
 
-def _node(depth: Column, entry: bool) -> Column:
-    """The node below the first ``depth`` characters; walks begin at entries."""
-    return F.xxhash64("side", "size", depth, F.expr("text").substr(F.lit(1), depth), F.lit(entry))
+def _node(depth: Column) -> Column:
+    """The node below the first ``depth`` characters."""
+    return F.xxhash64("side", "size", depth, F.col("text").substr(F.lit(1), depth))
+
+
+def _key(kind: str, character: Column) -> Column:
+    """Edges of a node by their first character (``own``), or by their second
+    one where the first is to be replaced (``other``)."""
+    return F.xxhash64("node", F.lit(kind), character)
 
 
 def _both_ways(words: DataFrame) -> DataFrame:
@@ -75,51 +81,70 @@ def _both_ways(words: DataFrame) -> DataFrame:
 def trie_edges(words: DataFrame) -> DataFrame:
     """The edges of the tries over the rows (id, word), one for each length and side.
 
-    Columns: ``node`` and ``child``, the ends of the edge; ``label``, its
-    characters; ``leaf`` and ``leaf_text``, the one word below it, if it is alone.
+    Columns: ``key``, the upper node with a character of the label, one row for
+    each ``kind`` of key, 0 or 1; ``label``, the characters of the edge; ``child``, its lower
+    node; ``leaf`` and ``leaf_text``, the one word below it, if it is alone.
     """
     texts = _both_ways(words).withColumnRenamed("length", "size")
-    depths = texts.withColumn("depth", F.explode(F.sequence(_half(F.col("size")), "size")))
-    nodes = depths.groupBy("side", "size", "depth", _node(F.col("depth"), False).alias("node")).agg(
-        F.count("*").alias("below"), F.min("id").alias("id")
-    )
+    depths = texts.withColumn("depth", F.explode(F.sequence(_half(F.col("size")) + 1, "size")))
+    trie = (2 * F.col("size") + F.col("side")).alias("trie")
+    nodes = depths.select(trie, "depth", "id", _node(F.col("depth")).alias("node"))
+    nodes = nodes.groupBy("trie", "node").agg(F.count("*").alias("below"), F.min("id").alias("id"), F.min("depth").alias("depth"))
     # All nodes of a unary path have the same words below, so the same number
     # and the same first one; and no other node has.
-    paths = nodes.groupBy("side", "size", "below", "id").agg(F.min("depth").alias("top"), F.max("depth").alias("end"))
-    paths = paths.join(texts, ["id", "side", "size"])
-    entry = F.col("top") == _half(F.col("size"))
-    start = F.when(entry, F.col("top")).otherwise(F.col("top") - 1)
+    paths = nodes.groupBy("trie", "below", "id").agg(F.min("depth").alias("top"), F.max("depth").alias("end"))
+    paths = paths.join(texts.withColumn("trie", trie), ["id", "trie"])
     alone = F.col("below") == 1
-    return paths.select(
-        F.when(entry, _node(start, True)).otherwise(_node(start, False)).alias("node"),
-        F.col("text").substr(start + 1, F.col("end") - start).alias("label"),
-        _node(F.col("end"), False).alias("child"),
+    edges = paths.select(
+        _node(F.col("top") - 1).alias("node"),
+        F.col("text").substr(F.col("top"), F.col("end") - F.col("top") + 1).alias("label"),
+        _node(F.col("end")).alias("child"),
         F.when(alone, F.col("id")).alias("leaf"),
         F.when(alone, F.col("text")).alias("leaf_text"),
     )
+    keys = F.array(_key("own", F.col("label").substr(1, 1)), _key("other", F.col("label").substr(2, 1)))
+    return edges.select(F.posexplode(keys).alias("kind", "key"), "label", "child", "leaf", "leaf_text")
 
 
 def _entering(words: DataFrame) -> DataFrame:
-    """Every word at the entries of its own length's tries, where it may replace
-    a character, and of the next shorter ones, where it loses one."""
+    """Every word halfway along the tries of its own length, where it may replace
+    a character, and of the next shorter words, where it loses one."""
     sizes = F.explode(F.array(F.col("length"), F.col("length") - 1)).alias("size")
     states = _both_ways(words).select("id", "side", "text", "length", sizes)
     at = _half(F.col("size"))
-    return states.select("id", "text", (F.col("length") - F.col("size")).alias("longer"), at.alias("at"), _node(at, True).alias("node"), F.lit(0).alias("edits"))
+    return states.select("id", "text", (F.col("length") - F.col("size")).alias("longer"), at.alias("at"), _node(at).alias("node"), F.lit(0).alias("edits"))
+
+
+def _wanted_keys() -> Column:
+    """Keys of the edges that a state can follow."""
+    following, next_one = (F.col("text").substr(F.col("at") + i, F.lit(1)) for i in (1, 2))
+    own = _key("own", following)
+    return (
+        F.when(F.col("edits") == 1, F.array(own))
+        .when(F.col("longer") == 1, F.array_distinct(F.array(own, _key("own", next_one))))
+        .otherwise(F.array_distinct(F.array(own, _key("other", next_one), _key("other", F.lit("")))))
+    )
 
 
 def _advanced(met: DataFrame) -> DataFrame:
-    """The states behind the edges that they have met."""
+    """The states behind the edges that they have met, and the neighbours found.
+
+    Of two words that differ by a replaced character, the smaller one finds the
+    other.
+    """
     size = F.char_length("label")
     same = F.col("text").substr(F.col("at") + 1, size)
     changed = F.col("text").substr(F.col("at") + 1, size + F.col("longer"))
-    one_edit = (F.col("edits") == 0) & (F.levenshtein(changed, "label", 1) == 1)
+    ordered = (F.col("longer") == 1) | (F.col("label") > changed)
+    one_edit = (F.col("edits") == 0) & ordered & (F.levenshtein(changed, "label", 1) == 1)
     moves = F.array(
         F.when(same == F.col("label"), F.struct((F.col("at") + size).alias("at"), F.col("edits").alias("edits"))),
         F.when(one_edit, F.struct((F.col("at") + size + F.col("longer")).alias("at"), F.lit(1).alias("edits"))),
     )
-    moved = met.select("id", "text", "longer", F.explode(F.array_compact(moves)).alias("move"), F.col("child").alias("node"))
-    return moved.select("id", "text", "longer", "move.at", "node", "move.edits")
+    found = ((F.col("longer") == 1) | (F.col("leaf_text") > F.col("text"))) & (F.levenshtein("text", "leaf_text", 1) == 1)
+    end = F.array(F.when(found, F.struct("at", F.lit(1).alias("edits"))))
+    moved = F.explode(F.array_compact(F.when(F.col("leaf").isNull(), moves).otherwise(end))).alias("move")
+    return met.select("id", "text", "longer", F.col("child").alias("node"), "leaf", moved).select("id", "text", "longer", "move.*", "node", "leaf")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
@@ -131,16 +156,19 @@ def neighbours(words: DataFrame) -> DataFrame:
     edges = stored(trie_edges(words), "trie")
     frontier, found = _entering(words), []
     while True:
-        met = stored(frontier.join(edges, "node").where("leaf IS NULL OR levenshtein(text, leaf_text, 1) = 1"), "frontier")
-        found.append(met.where("leaf IS NOT NULL").select(F.col("id").alias("a"), F.col("leaf").alias("b")))
-        inner = met.where("leaf IS NULL")
-        if inner.isEmpty():
+        keyed = frontier.withColumn("key", F.explode(_wanted_keys())).drop("node")
+        # Edges found by their second character must differ in the first.
+        met = keyed.join(edges, "key").where("kind = 0 OR left(label, 1) <> substring(text, at + 1, 1)")
+        states = stored(_advanced(met), "frontier")
+        found.append(states.where("leaf IS NOT NULL").select(F.least("id", "leaf").alias("a"), F.greatest("id", "leaf").alias("b")))
+        frontier = states.where("leaf IS NULL").drop("leaf")
+        if frontier.isEmpty():
             break
-        frontier = _advanced(inner)
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair")
+    return pairs.distinct().select(both).select("pair.*")
 
 
 def spelling_variants(
@@ -158,19 +186,20 @@ def spelling_variants(
     words = counts.where(F.char_length("word") >= min_length).groupBy("word").agg(F.sum("n").alias("n"))
     words = stored(words.where(F.col("n") >= min_count).withColumn("id", F.monotonically_increasing_id()), "words")
 
-    near = words.select(F.col("id").alias("b"), F.struct((-F.col("n")).alias("n"), "word", "id").alias("near"))
-    best = neighbours(words).join(near, "b").groupBy("a").agg(F.count("*").alias("n_near"), F.min("near").alias("best"))
-    joined = words.join(best.withColumnRenamed("a", "id"), "id", "left")
-    usual = -F.col("best.n") >= ratio * F.col("n")
-    forms = stored(joined.select(
-        "id", "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
-        F.when(usual, F.col("best.id")).alias("form_id"), F.when(usual, F.col("best.word")).alias("form"), F.when(usual, -F.col("best.n")).alias("form_n"),
-    ), "forms")
+    near = stored(neighbours(words).join(words.select(F.col("id").alias("b"), F.col("n").alias("near_n")), "b"), "neighbours")
+    most = near.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n_near"), F.max("near_n").alias("form_n"))
+    counted = stored(words.join(most, "id", "left").withColumn("form_n", F.expr(f"if(form_n >= {ratio} * n, form_n, NULL)")), "counted")
+    usual = counted.where("form_n IS NOT NULL").select(F.col("id").alias("a"), F.col("form_n").alias("near_n"))
+    named = words.select(F.col("id").alias("b"), F.struct("word", "id").alias("form"))
+    best = near.join(usual, ["a", "near_n"]).join(named, "b").groupBy(F.col("a").alias("id")).agg(F.min("form").alias("form"))
+    best = stored(best.select("id", F.col("form.id").alias("form_id"), F.col("form.word").alias("form")), "forms")
 
-    roots = _roots(forms.where("form_id IS NOT NULL").select("id", F.col("form_id").alias("root_id")))
+    roots = _roots(best.select("id", F.col("form_id").alias("root_id")))
     names = words.select(F.col("id").alias("root_id"), F.col("word").alias("root"))
     named = roots.join(names, "root_id").select("id", "root")
-    return forms.join(named, "id", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return counted.join(best, "id", "left").join(named, "id", "left").select(
+        "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"
+    )
 
 
 def _roots(forms: DataFrame) -> DataFrame:
