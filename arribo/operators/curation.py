@@ -7,28 +7,28 @@ ordering, so merging is associative, commutative and idempotent: loading
 the files in batches gives the same table as one full load, and merging a
 batch twice changes nothing.
 
-The stored table is a folder of immutable snapshots, ``snapshot=<n>``.  A
-merge reads the newest snapshot and the batch, keeps the winners and writes
-snapshot ``n + 1``; nothing is deleted or overwritten, so a failed merge
-leaves the previous snapshot intact and readers never see a partial table.
+The stored table is cut by year (see :mod:`arribo.sources.versions`).  A merge
+reads and writes only the years of its batch, and nothing is overwritten, so a
+failed merge leaves the table intact and readers never see part of one.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arribo.functions.parsing import month_number, parse_grouped_int
+from arribo.sources.versions import merge_version, next_version, part_of_year, read_merged, versions
 
 KEY = ["year", "month_no", "nationality"]
 # Ordering that picks the winning row of a key, most significant first.
 WINNER_ORDER = ["loaded_at", "source_file", "line_no"]
 PAYLOAD = ["iso_code", "female", "male", "unspecified", "total"]
 CURATED_COLUMNS = KEY + PAYLOAD + ["source_file", "line_no", "loaded_at"]
-
-_SNAPSHOT = re.compile(r"snapshot=(\d+)$")
+CURATED_SCHEMA = (
+    "year int, month_no int, nationality string, iso_code string, female int, male int, unspecified int, total int, "
+    "source_file string, line_no bigint, loaded_at timestamp"
+)
 
 
 def period_rows(raw: DataFrame) -> DataFrame:
@@ -54,46 +54,31 @@ def latest_per_period(rows: DataFrame) -> DataFrame:
     return out.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in CURATED_COLUMNS[len(KEY):]])
 
 
-def _snapshots(spark: SparkSession, target: str) -> tuple[list[int], int]:
-    """(complete snapshot numbers in order, highest number of any snapshot
-    folder, complete or not)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return [], 0
-    complete, highest = [], 0
-    for status in fs.listStatus(path):
-        m = _SNAPSHOT.search(status.getPath().getName())
-        if not m:
-            continue
-        number = int(m.group(1))
-        highest = max(highest, number)
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            complete.append(number)
-    return sorted(complete), highest
-
-
 def read_curated(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete snapshot of the curated table, or None."""
-    complete, _ = _snapshots(spark, target)
-    if not complete:
-        return None
-    return spark.read.parquet(f"{target}/snapshot={complete[-1]}")
+    """The curated table as the last complete merge left it, or None."""
+    return read_merged(spark, target, CURATED_SCHEMA) if versions(spark, target) else None
 
 
 def merge_latest(spark: SparkSession, target: str, batch: DataFrame) -> int:
     """Merge raw landed rows into the curated table at ``target``: newer rows
-    replace their key, new keys are inserted.  Returns the new snapshot
-    number."""
-    _, highest = _snapshots(spark, target)
-    incoming = period_rows(batch).select(*CURATED_COLUMNS)
-    current = read_curated(spark, target)
-    # One aggregation over the current winners and the new rows: the winner
-    # rule is associative, so the batch needs no reduction of its own.
-    rows = incoming if current is None else current.select(*CURATED_COLUMNS).unionByName(incoming)
-    merged = latest_per_period(rows)
-    # Past any folder an interrupted merge may have left without _SUCCESS.
-    version = highest + 1
-    merged.write.mode("errorifexists").parquet(f"{target}/snapshot={version}")
+    replace their key, new keys are inserted.  Returns the version number,
+    which :func:`changed_rows` takes."""
+    version = next_version(spark, target)
+    merge_version(spark, target, version, period_rows(batch).select(*CURATED_COLUMNS), latest_per_period, part_of_year())
     return version
+
+
+def changed_rows(spark: SparkSession, target: str, version: int) -> DataFrame:
+    """The curated rows that a merge inserted or changed in any column.
+
+    ``change`` is ``inserted`` for a new key, else ``updated``.  Putting these
+    rows into the table before the merge, by key, gives the one after it.  Only
+    the years that the merge wrote are read.
+    """
+    after = read_merged(spark, target, CURATED_SCHEMA, before=version + 1, changed_in=version)
+    before = read_merged(spark, target, CURATED_SCHEMA, before=version, changed_in=version)
+    values = [name for name in CURATED_COLUMNS if name not in KEY]
+    before = before.select(*KEY, F.struct(*values).alias("earlier"))
+    joined = after.join(before, KEY, "left").where(~F.struct(*values).eqNullSafe(F.col("earlier")))
+    change = F.when(F.col("earlier").isNull(), "inserted").otherwise("updated")
+    return joined.select(*CURATED_COLUMNS, change.alias("change"))

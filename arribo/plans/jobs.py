@@ -13,6 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arribo.functions.messages import arrival_json_value
@@ -32,6 +33,7 @@ from arribo.operators.profiling import describe, schema_report, summarize
 from arribo.operators.quality import dedup_rows, split_valid, split_valued_periods
 from arribo.operators.trends import count_by_year
 from arribo.sources.csv_files import write_csv
+from arribo.sources.intermediate import stored
 from arribo.streaming.running import delimited_counts, json_running_sum
 from arribo.streaming.sinks import live_top, read_snapshot, to_console, to_memory_table, to_snapshot_table
 
@@ -201,6 +203,27 @@ def publish(raw: DataFrame, sink: Callable[[DataFrame], None]) -> DataFrame:
     return messages
 
 
+def missing_messages(messages: DataFrame, topic: DataFrame) -> DataFrame:
+    """What ``topic`` lacks of ``messages``: each ``value`` and how many
+    ``copies`` of it.
+
+    Messages are equal when their JSON objects are, whatever the order of keys.
+    Both sides are counted in one aggregation, so resent messages cost nothing.
+    """
+    content = F.coalesce(F.to_json(F.try_parse_json(F.col("value").cast("string"))), F.hex("value")).alias("content")
+    both = messages.select(content, "value", F.lit(1).alias("n")).unionByName(topic.select(content, "value", F.lit(-1).alias("n")))
+    lacking = both.groupBy("content").agg(F.sum("n").alias("copies"), F.min("value").alias("value")).where("copies > 0")
+    return lacking.select("value", "copies")
+
+
+def resume_publishing(raw: DataFrame, topic: DataFrame, sink: Callable[[DataFrame], None]) -> DataFrame:
+    """Publish the messages of ``raw`` that an interrupted run did not; those
+    messages with their copies.  A further run on the full topic sends none."""
+    missing = stored(missing_messages(arrival_messages(raw), topic), "missing-messages")
+    sink(missing.select("value", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("value"))
+    return missing
+
+
 # --- streaming jobs ----------------------------------------------------------
 
 

@@ -10,6 +10,8 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,28 @@ from arribo.plans import jobs
 from arribo.schema import JSON_TOPIC
 from arribo.session import fresh_dir
 from arribo.sources.csv_files import export_file_totals as file_totals
-from arribo.sources.csv_files import read_csv_back, write_csv
+from arribo.sources.csv_files import column_types, exported_report_rows, load_exports, read_csv_back, read_exports, write_csv
+from arribo.sources.intermediate import stored
 from arribo.sources.tables import read_table, table_path
 from arribo.sources.topics import read_topic_files, write_topic_files
+from arribo.sources.versions import part_of_month, read_appended, read_merged
 from arribo.streaming import running
-from arribo.streaming.sinks import read_snapshot, run_to_end, to_append_table, to_snapshot_table, watch
+from arribo.streaming.sinks import (
+    read_snapshot,
+    run_to_end,
+    to_append_table,
+    to_merged_table,
+    to_snapshot_table,
+    to_tables,
+    watch,
+)
 
 RAW = "arrivals_raw"
 CSV_LINES = "arrival_csv_lines"
 JSON_MESSAGES = "arrival_messages"
 DELIMITED_MESSAGES = "arrival_lines"
 PERIODS = "valued_periods"
+MONTHLY_MESSAGES = "monthly_messages"
 
 # Message files that one micro-batch reads.
 FILES_PER_BATCH = 1000
@@ -398,6 +411,70 @@ def arrivals_period_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return curation.read_curated(spark, target)
 
 
+def curated_changes(spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Rows of the curated table that the files loaded from ``since`` on inserted
+    or updated."""
+    target = fresh_dir(spark, "arrivals-curated")
+    later = F.col("loaded_at") >= F.lit(since)
+    curation.merge_latest(spark, target, _raw(spark, folder).where(~later))
+    return curation.changed_rows(spark, target, curation.merge_latest(spark, target, _raw(spark, folder).where(later)))
+
+
+def csv_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported files of all header layouts loaded into one new typed table."""
+    target = fresh_dir(spark, "exports-loaded")
+    load_exports(read_table(spark, folder, CSV_LINES), target)
+    return read_exports(spark, target)
+
+
+def csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The type of each exported file's columns by their values."""
+    return column_types(read_table(spark, folder, CSV_LINES))
+
+
+# --- the clean dataset and what builds on it ------------------------------------------------
+
+
+def arrivals_clean_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean arrivals dataset as CSV into a new folder; the dataset."""
+    release = stored(consolidation.clean_release(_raw(spark, folder)), "release")
+    write_csv(release, fresh_dir(spark, "release-csv"))
+    return release
+
+
+def unusual_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months far outside a nationality's own usual range of visitors."""
+    return consolidation.unusual_months(consolidation.monthly_figures(_raw(spark, folder)))
+
+
+def arrivals_forecast(spark: SparkSession, folder: str, start: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Each nationality's visitors in the twelve months from ``start`` on."""
+    return consolidation.forecast(consolidation.monthly_figures(_raw(spark, folder)), start)
+
+
+def visitors_and_values_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's visitors beside the mean value in force; their correlation
+    is written as a table of its own."""
+    monthly = consolidation.monthly_figures(_raw(spark, folder))
+    months = stored(consolidation.visitors_and_values(monthly, read_table(spark, folder, PERIODS)), "visitors-and-values")
+    both = months.where("total_visitors IS NOT NULL AND mean_value IS NOT NULL")
+    correlation = both.agg(F.corr(F.col("total_visitors").cast("double"), "mean_value").alias("correlation"), F.count("*").alias("months"))
+    jobs.write_tables({"correlation": correlation}, fresh_dir(spark, "visitors-and-values"))
+    return months
+
+
+def feeds_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and visitors per month and nationality in all four feeds."""
+    return consolidation.reconcile_feeds(
+        {
+            "landed": _raw(spark, folder),
+            "exported": exported_report_rows(read_table(spark, folder, CSV_LINES)),
+            "json": json_decode(spark, folder),
+            "delimited": delimited_decode(spark, folder),
+        }
+    )
+
+
 # --- message decoding -------------------------------------------------------------------
 
 
@@ -488,6 +565,52 @@ def stream_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return _append_stream(spark, decoded, "delimited-messages")
 
 
+def stream_late_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running visitors per report month and nationality of the monthly topic,
+    without messages that come more than three months late."""
+    base = fresh_dir(spark, "late-totals")
+    rows = running.timely_totals(_stream(spark, folder, MONTHLY_MESSAGES))
+    run_to_end(to_merged_table(rows, f"{base}/table", f"{base}/checkpoint", running.summed_totals, part_of_month(), AVAILABLE_NOW))
+    return read_merged(spark, f"{base}/table", running.MONTHLY_TOTALS)
+
+
+def stream_latest_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures sent last for each report month and nationality."""
+    base = fresh_dir(spark, "latest-figures")
+    rows = running.report_figures(_stream(spark, folder, MONTHLY_MESSAGES))
+    run_to_end(to_merged_table(rows, f"{base}/table", f"{base}/checkpoint", running.latest_figures, part_of_month(), AVAILABLE_NOW))
+    return read_merged(spark, f"{base}/table", running.LATEST_FIGURES)
+
+
+def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of both arrival topics that cannot be decoded; the others go to
+    a table for each topic."""
+    base = fresh_dir(spark, "dead-letters")
+    topics = {JSON_MESSAGES: running.deal_json_messages, DELIMITED_MESSAGES: running.deal_delimited_messages}
+    streams = [
+        to_tables(_stream(spark, folder, topic), f"{base}/{topic}", f"{base}/checkpoint-{topic}", deal, AVAILABLE_NOW)
+        for topic, deal in topics.items()
+    ]
+    for stream in streams:
+        run_to_end(stream)
+    first, second = (read_appended(spark, f"{base}/{topic}/rejected", running.REJECTED) for topic in topics)
+    return first.unionByName(second)
+
+
+def stream_live_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Running visitors per nationality of the delimited topic, on the map."""
+    base = fresh_dir(spark, "live-map")
+    points = stored(consolidation.points_of_nationalities(_raw(spark, folder)), "map-points")
+    counts = running.delimited_totals(_stream(spark, folder, DELIMITED_MESSAGES))
+
+    def placed(batch: DataFrame) -> DataFrame:
+        return consolidation.map_of_messages(batch, points)
+
+    run_to_end(to_snapshot_table(counts, f"{base}/table", f"{base}/checkpoint", AVAILABLE_NOW, finish=placed))
+    schema = "nationality string, messages bigint, total_visitantes bigint, latitude double, longitude double"
+    return read_snapshot(spark, f"{base}/table", schema)
+
+
 def publish_then_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every raw row as a JSON message, consume the messages as a
     stream and rank nationalities: the top twenty."""

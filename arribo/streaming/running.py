@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arribo.functions.messages import decode_delimited_messages, decode_json_messages, delimited_fields
+from arribo.functions.messages import (
+    decode_delimited_messages,
+    decode_json_messages,
+    delimited_fields,
+    with_delimited_kind,
+    with_json_kind,
+)
 from arribo.functions.parsing import month_number
 
 # Shares in which the copies of one payload are reduced before they meet.
@@ -75,3 +81,74 @@ def monthly_running_visitors(messages: DataFrame) -> DataFrame:
         F.sum("total").cast("bigint").alias("total_visitors"),
         F.count(F.lit(1)).alias("messages"),
     )
+
+
+def delimited_totals(messages: DataFrame) -> DataFrame:
+    """All-time messages and summed totals per nationality of a delimited topic."""
+    rows = decode_delimited_messages(messages)
+    return rows.groupBy("nationality").agg(F.count(F.lit(1)).alias("messages"), F.sum("total").cast("bigint").alias("total_visitantes"))
+
+
+REPORT_KEY = ["year", "month_no", "nationality"]
+MONTHLY_TOTALS = "year int, month_no int, nationality string, total_visitantes bigint"
+
+
+def timely_totals(messages: DataFrame, months: int = 3) -> DataFrame:
+    """Report month, nationality and total of each JSON message that is in time.
+
+    A message is too late if its report month lies more than ``months`` calendar
+    months before the month (UTC) of its own time stamp.  Those without a
+    readable year and month are left out too.
+    """
+    rows = decode_json_messages(messages, ["timestamp"])
+    sent = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    rows = rows.select("year", month_number("month").alias("month_no"), "nationality", F.col("total").cast("bigint").alias("total_visitantes"), sent.alias("sent"))
+    age = F.year("sent").cast("bigint") * 12 + F.month("sent") - F.col("year").cast("bigint") * 12 - F.col("month_no")
+    return rows.where(F.col("year").isNotNull() & F.col("month_no").isNotNull() & (age <= months)).drop("sent")
+
+
+def summed_totals(rows: DataFrame) -> DataFrame:
+    """Visitors per report month and nationality; sums add up again."""
+    return rows.groupBy(*REPORT_KEY).agg(F.sum("total_visitantes").alias("total_visitantes"))
+
+
+LATEST_FIGURES = (
+    "year int, month_no int, nationality string, female int, male int, total int, timestamp timestamp, partition int, offset bigint"
+)
+
+
+def report_figures(messages: DataFrame) -> DataFrame:
+    """The figures of each JSON message that names a month and a nationality."""
+    rows = decode_json_messages(messages, ["timestamp", "partition", "offset"])
+    rows = rows.withColumn("month_no", month_number("month")).dropna(subset=REPORT_KEY)
+    return rows.select(*REPORT_KEY, "female", "male", "total", "timestamp", "partition", "offset")
+
+
+def latest_figures(rows: DataFrame) -> DataFrame:
+    """The figures sent last for each report month and nationality, ties to the
+    greatest partition, then offset."""
+    sent, figures = ["timestamp", "partition", "offset"], ["female", "male", "total"]
+    last = rows.groupBy(*REPORT_KEY).agg(F.max(F.struct(*sent, *figures)).alias("last"))
+    return last.select(*REPORT_KEY, *[F.col(f"last.{name}").alias(name) for name in figures + sent])
+
+
+PLACE = ["topic", "partition", "offset"]
+REJECTED = "topic string, partition int, offset bigint, reason string, value binary"
+
+
+def deal_json_messages(messages: DataFrame) -> dict[str, DataFrame]:
+    """``decoded`` JSON messages, and ``rejected`` ones with the reason."""
+    kinds = with_json_kind(messages.withColumn("payload", F.col("value")), [*PLACE, "timestamp", "payload"])
+    good = kinds.where("kind = 'ok'").withColumnRenamed("payload", "value")
+    return {"decoded": decode_json_messages(good, [*PLACE, "timestamp"]), "rejected": _rejected(kinds)}
+
+
+def deal_delimited_messages(messages: DataFrame) -> dict[str, DataFrame]:
+    """``decoded`` delimited messages, and ``rejected`` ones with the reason."""
+    kinds = with_delimited_kind(messages.withColumn("payload", F.col("value")), [*PLACE, "timestamp", "payload"])
+    good = kinds.where("kind = 'ok'").withColumnRenamed("payload", "value")
+    return {"decoded": decode_delimited_messages(good, [*PLACE, "timestamp"]), "rejected": _rejected(kinds)}
+
+
+def _rejected(kinds: DataFrame) -> DataFrame:
+    return kinds.where("kind <> 'ok'").select(*PLACE, F.col("kind").alias("reason"), F.col("payload").alias("value"))

@@ -11,6 +11,9 @@
 - :func:`to_append_table` appends rows to a parquet folder.  Spark's file
   sink commits each micro-batch once in its log, so with a checkpoint a
   restarted query neither loses nor repeats a message.
+- :func:`to_merged_table` merges every micro-batch into a stored table by key;
+  the table is all the state there is.
+- :func:`to_tables` deals the messages of one stream to several tables.
 
 Every query takes a checkpoint folder, which must be on storage shared by
 the cluster.
@@ -22,10 +25,11 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from arribo.operators.analysis import top_rows
+from arribo.sources.versions import merge_version, versions, write_version
 
 _EPOCH = re.compile(r"epoch=(\d+)-")
 
@@ -56,9 +60,11 @@ def to_snapshot_table(
     trigger: dict | None = None,
     echo: Callable[[DataFrame], None] | None = None,
     keep_last: int | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Write the whole aggregate after every micro-batch as a new snapshot
-    folder ``path/epoch=<batch>-<attempt>``; ``echo`` is called with each
+    folder ``path/epoch=<batch>-<attempt>``, after ``finish`` has turned it into
+    the table to keep, if given; ``echo`` is called with each
     snapshot as written (for instance to print it), so the micro-batch is
     not computed a second time.
 
@@ -76,7 +82,7 @@ def to_snapshot_table(
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         target = f"{path}/epoch={batch_id:012d}-{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(target)
+        (finish(batch) if finish else batch).write.mode("errorifexists").parquet(target)
         written.append(target)
         if echo is not None:
             echo(batch.sparkSession.read.parquet(target))
@@ -138,6 +144,61 @@ def to_append_table(
     return w.start()
 
 
+def _own_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Micro-batches are numbered by the checkpoint, so a table belongs to one."""
+    if versions(spark, path) and not _exists(spark, f"{checkpoint}/metadata"):
+        raise FileExistsError(f"{path} holds the table of another checkpoint than {checkpoint}")
+
+
+def to_merged_table(
+    sdf: DataFrame,
+    path: str,
+    checkpoint: str,
+    combine: Callable[[DataFrame], DataFrame],
+    part: Column,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Merge every micro-batch into the table at ``path``, once each.
+
+    ``combine`` reduces rows to one for each key, and its own results again;
+    ``part`` is the part of the table that a row belongs to.  A micro-batch
+    touches only the parts of its rows, and no state is held outside the table:
+    parts that no message belongs to any more cost nothing and stay.  Read the
+    table with :func:`arribo.sources.versions.read_merged`.
+    """
+    _own_checkpoint(sdf.sparkSession, path, checkpoint)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_version(batch.sparkSession, path, batch_id, batch, combine, part)
+
+    return _writer(sdf, "append", checkpoint, trigger).foreachBatch(merge).start()
+
+
+def to_tables(
+    sdf: DataFrame,
+    path: str,
+    checkpoint: str,
+    deal: Callable[[DataFrame], dict[str, DataFrame]],
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append each micro-batch to several tables, ``path/<name>``, once each.
+
+    ``deal`` gives the rows of every table.  A micro-batch that failed between
+    two tables is written again as a whole, and readers take one attempt.  Read a
+    table with :func:`arribo.sources.versions.read_appended`.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, rows in deal(batch).items():
+                write_version(rows, f"{path}/{name}", batch_id)
+        finally:
+            batch.unpersist()
+
+    return _writer(sdf, "append", checkpoint, trigger).foreachBatch(write).start()
+
+
 def live_top(table: DataFrame, col: str, k: int = 20, ties: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows of a running table with the largest ``col`` (NULL
     last), ties by ``ties`` ascending with NULL last."""

@@ -62,4 +62,4 @@ def test_jobs_run_end_to_end(workdir):
     assert "|7000|2024|Enero|Omega|" in printed.replace(" ", "")
     for folder in ("export/cleaned", "export/outliers", "export/sorted", "checked/clean", "checked/quarantine", "dedup", "periods/valid", "periods/failing"):
         assert os.path.exists(os.path.join(out, folder, "_SUCCESS")), folder
-    assert os.path.isdir(os.path.join(out, "curated", "snapshot=1"))
+    assert [name.split("-")[0] for name in os.listdir(os.path.join(out, "curated"))] == ["version=000000000001"]

@@ -167,8 +167,8 @@ def test_upsert_continues_after_an_interrupted_merge(spark, workdir):
     raw = read_table(spark, data_dir("sf0.001"), "arrivals_raw")
     target = os.path.join(workdir, "curated")
     curation.merge_latest(spark, target, raw)
-    # An interrupted merge: a snapshot folder without its _SUCCESS marker.
-    os.makedirs(os.path.join(target, "snapshot=2"))
+    # An interrupted merge: a version's folder without its _SUCCESS marker.
+    os.makedirs(os.path.join(target, "version=000000000002-interrupted"))
     assert curation.merge_latest(spark, target, raw) == 3
     assert curation.read_curated(spark, target).count() == curation.latest_per_period(curation.period_rows(raw)).count()
 
