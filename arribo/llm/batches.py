@@ -14,6 +14,14 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the frame has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_columns(
     frame: DataFrame,
     fields: list[StructField],

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
-BLOCKS = 6
 RADIUS = 3
+# Blocks in which close fingerprints agree for certain.
+EQUAL_BLOCKS = 3
 _LANES = 1 | 1 << 32
 
 
@@ -31,21 +32,22 @@ def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
     is, and each gets its row back.  A null or empty text has the fingerprint
     of one empty word.
     """
-    keys = [name for name in texts.columns if name != text_col]
-    votes = texts.select(*keys, F.posexplode(_terms(F.col(text_col))).alias("place", "vote"))
+    # The other columns travel as one, so that none can clash with those below.
+    others = F.struct(*[F.col(name) for name in texts.columns if name != text_col]).alias("others")
+    votes = texts.select(others, F.posexplode(_terms(F.col(text_col))).alias("place", "vote"))
     # Each sum counts two bits, 32 apart, in the two halves of one long.
     counts = [F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(F.lit(_LANES))).alias(f"votes_{bit}") for bit in range(32)]
     # Every text has a first term, so these count the rows.
     rows = F.count_if(F.col("place") == 0).alias("rows")
-    counted = votes.groupBy(*keys).agg(F.count("*").alias("terms"), rows, *counts)
+    counted = votes.groupBy("others").agg(F.count("*").alias("terms"), rows, *counts)
     value = F.lit(0).cast("long")
     for bit in range(32):
         low = F.col(f"votes_{bit}").bitwiseAND(F.lit(0xFFFFFFFF))
         high = F.shiftrightunsigned(f"votes_{bit}", 32)
         for place, count in ((bit, low), (bit + 32, high)):
             value = value.bitwiseOR(F.shiftleft((count * 2 > F.col("terms")).cast("long"), place))
-    marked = counted.select(*keys, value.alias("fingerprint"), F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row"))
-    return marked.select(*keys, "fingerprint")
+    marked = counted.select("others", value.alias("fingerprint"), F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row"))
+    return marked.select("others.*", "fingerprint")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -53,22 +55,23 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / BITS
 
 
-def close_fingerprints(frame: DataFrame) -> DataFrame:
-    """All pairs of distinct fingerprints that differ in at most RADIUS bits.
+def close_fingerprints(frame: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """All pairs of distinct fingerprints that differ in at most ``radius`` bits.
 
-    The bits are cut into BLOCKS blocks.  Two close fingerprints agree in at
-    least BLOCKS - RADIUS whole blocks, so each fingerprint is posted in one
-    table for every choice of that many blocks, keyed by their bits.
+    The bits are cut into EQUAL_BLOCKS more blocks than may differ.  Two close
+    fingerprints agree in at least EQUAL_BLOCKS whole blocks, so each fingerprint
+    is posted in one table for every choice of that many, keyed by their bits.
     """
-    edges = [round(BITS * i / BLOCKS) for i in range(BLOCKS + 1)]
+    blocks = radius + EQUAL_BLOCKS
+    edges = [round(BITS * i / blocks) for i in range(blocks + 1)]
     masks = [sum(1 << bit for bit in range(low, high)) for low, high in zip(edges, edges[1:])]
-    tables = [sum(chosen) for chosen in combinations(masks, BLOCKS - RADIUS)]
+    tables = [sum(chosen) for chosen in combinations(masks, EQUAL_BLOCKS)]
     signed = [mask - 2**64 if mask >= 2**63 else mask for mask in tables]
     distinct = frame.select("fingerprint").distinct()
     posted = distinct.select(F.posexplode(F.array(*[F.lit(mask).cast("long") for mask in signed])).alias("table", "mask"), "fingerprint")
     posted = posted.select("table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("blocks"), "fingerprint")
     other = posted.withColumnRenamed("fingerprint", "close")
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("close"))) <= RADIUS
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("close"))) <= radius
     return posted.join(other, ["table", "blocks"]).where((F.col("fingerprint") != F.col("close")) & near).select("fingerprint", "close").distinct()
 
 
@@ -78,22 +81,26 @@ def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     After the lowest id comes the highest.  Ids are cut into ranges of about
     equal numbers of rows, each a window of its own; only the last row of a
     range looks up the first of the next one.  ``row_key`` tells rows apart;
-    a missing id counts as the lowest.
+    a missing id counts as the lowest.  Columns of these three names are replaced,
+    all others stay.
     """
+    kept = [name for name in docs.columns if name not in ("row_key", "next_text", "next_key")]
+    others = F.struct(*[F.col(name) for name in kept if name != text_col])
     rank = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
-    docs = docs.withColumns({"rank": rank, "row_key": F.xxhash64(F.col(id_col), F.col(text_col))})
+    docs = docs.select(others.alias("others"), F.col(text_col).alias("text"), rank.alias("rank"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"))
     splits = docs.approxQuantile("rank", [i / buckets for i in range(1, buckets)], 0.1 / buckets) if buckets > 1 else []
     borders = F.array(*[F.lit(int(split)).cast("long") for split in sorted(set(splits))]).cast("array<long>")
     docs = docs.withColumn("range", F.size(F.filter(borders, lambda border: border < F.col("rank"))))
     order = "PARTITION BY range ORDER BY rank DESC, row_key"
     follower = docs.withColumns({
-        "next_text": F.expr(f"lead(struct({text_col} AS text, row_key AS key)) OVER ({order})"),
+        "next_text": F.expr(f"lead(struct(text, row_key AS key)) OVER ({order})"),
     })
     first = docs.groupBy("range").agg(F.min(F.struct(-F.col("rank").cast("decimal(20,0)"), "row_key")).alias("first"))
     lowest = "OVER (ORDER BY range DESC)"
     first = first.selectExpr("first.row_key AS row_key", "range", f"lag(range) {lowest} AS before", f"min(range) OVER () AS last")
     first = first.withColumn("range", F.coalesce("before", "last")).select("row_key", "range")
-    heads = docs.select("row_key", F.col(text_col).alias("head")).join(F.broadcast(first), "row_key").dropDuplicates(["range"])
+    heads = docs.select("row_key", F.col("text").alias("head")).join(F.broadcast(first), "row_key").dropDuplicates(["range"])
     heads = heads.select("range", F.struct(F.col("head").alias("text"), F.col("row_key").alias("key")).alias("head"))
     joined = follower.join(heads, "range", "left").withColumn("next", F.coalesce("next_text", "head"))
-    return joined.withColumns({"next_text": F.col("next.text"), "next_key": F.col("next.key")}).drop("head", "next", "range", "rank")
+    own = [F.col("text").alias(name) if name == text_col else F.col("others").getField(name).alias(name) for name in kept]
+    return joined.select(*own, "row_key", F.col("next.text").alias("next_text"), F.col("next.key").alias("next_key"))

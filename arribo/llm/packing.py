@@ -8,8 +8,10 @@ next round, so space left over in one group is filled from another.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +26,8 @@ from arribo.session import fresh_dir
 SEQUENCE_LENGTH = 2048
 GROUP_ITEMS = 100_000
 NEARLY_FULL = 0.998
-MAX_ROUNDS = 12
+# Longer runs of white space exceed what the fast encoder can backtrack.
+LONG_BLANK = 100_000
 # The split pattern of the byte-level vocabulary.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -53,6 +56,21 @@ def load_encoding(tokenizer_file: str):
     return tiktoken.Encoding(tokenizer_file, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(tokenizer_file: str):
+    """The tokenizer of a ``tokenizer.json`` by its own library."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def encode(tokenizer_file: str, text: str) -> list[int]:
+    """The ids of a text, special tokens in it included."""
+    if len(text) >= LONG_BLANK and any(blank.end() - blank.start() >= LONG_BLANK for blank in re.finditer(r"\s+", text)):
+        return load_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids
+    return load_encoding(tokenizer_file).encode(text, allowed_special="all")
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -76,13 +94,13 @@ def token_pieces(
     out = f"`{id_col}` {id_field.dataType.simpleString()}, piece int, start long, length long, tokens binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(SparkFiles.get(name))
+        file = SparkFiles.get(name)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 rows, piece, start, length, tokens = [], [], [], [], []
                 for row, text in enumerate(part.column(1).to_pylist()):
-                    ids = encoding.encode(text or "", allowed_special="all")
+                    ids = encode(file, text or "")
                     ids.append(end_id)
                     data = np.array(ids, "<u4")
                     cuts = [0, *range(len(ids) % sequence_length or sequence_length, len(ids) + 1, sequence_length)]
@@ -184,7 +202,7 @@ def pack(
     items = _stored(spark, items)
     finished = []
     left = items.count()
-    for turn in range(MAX_ROUNDS):
+    for turn in itertools.count():
         groups = math.ceil(left / group_items)
         if not groups:
             break
@@ -200,8 +218,6 @@ def pack(
             break
         finished.append(packed.where(full))
         left = remaining
-    else:
-        finished.append(items)
     if not finished:
         finished = [items]
     sequences = finished[0]

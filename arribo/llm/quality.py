@@ -154,7 +154,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col:
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("double").alias("label"))
     known = known.orderBy(F.xxhash64(id_col), id_col, "label").limit(TRAINING_ROWS)
-    sample = docs.select(id_col, text_col).join(known, id_col)
+    # At most TRAINING_ROWS ids and labels, so the texts stay where they are.
+    sample = docs.select(id_col, text_col).join(F.broadcast(known), id_col)
     described = add_columns(sample, [StructField("features", ArrayType(DoubleType()))], lambda batch: [_described(batch, text_col)])
     rows = described.orderBy(id_col, "features").select("features", "label").limit(2 * TRAINING_ROWS).toArrow()
     if not rows.num_rows:

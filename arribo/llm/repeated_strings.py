@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from arribo.llm.batches import add_columns, utf8
+from arribo.llm.batches import add_columns, free_name, utf8
 from arribo.llm.components import stored
 from arribo.llm.suffix_array import suffix_array
 
@@ -200,8 +200,9 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text") -> DataFram
     Cores with more than GROUP_PIECES different pieces do not fit one suffix
     array; their windows are hashed and counted instead.
     """
-    docs = docs.withColumn("text_key", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
-    texts = docs.select("text_key", F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    key, parts_removed = free_name(docs, "text_key"), free_name(docs, "removed_parts")
+    docs = docs.withColumn(key, F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+    texts = docs.select(F.col(key).alias("text_key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     copies = texts.groupBy("text_key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end"))
     copies = copies.where((F.col("n") > 1) & (F.col("end") >= WINDOW)).select("text_key", F.lit(0).cast("long").alias("start"), F.col("end").cast("long"))
 
@@ -224,15 +225,15 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text") -> DataFram
     large = counted.join(twice, "window").select("text_key", "start", (F.col("start") + WINDOW).alias("end"))
 
     removed = copies.unionByName(equal).unionByName(equal_pieces).unionByName(small).unionByName(large).distinct()
-    removed = removed.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("removed_parts"))
+    removed = removed.groupBy(F.col("text_key").alias(key)).agg(F.collect_list(F.struct("start", "end")).alias(parts_removed))
     fields = [StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]
 
     def compute(batch: pa.RecordBatch):
         column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-        left = [_without(text, parts or ()) for text, parts in zip(utf8(column[text_col]), column["removed_parts"].to_pylist())]
+        left = [_without(text, parts or ()) for text, parts in zip(utf8(column[text_col]), column[parts_removed].to_pylist())]
         return [pa.array([row[i] for row in left], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64()))]
 
-    return add_columns(docs.join(removed, "text_key", "left"), fields, compute).drop("text_key", "removed_parts")
+    return add_columns(docs.join(removed, key, "left"), fields, compute).drop(key, parts_removed)
 
 
 def _without(text: bytes, parts) -> tuple[bytes, int, int]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from arribo.llm.batches import add_columns, utf8
+from arribo.llm.batches import add_columns, free_name, utf8
 
 GEAR_WINDOW = 16
 CUT_MASK = np.uint32(15)
@@ -114,22 +114,23 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     and stays null.  Rows that repeat both id and text are one document and
     get the same result.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col(id_col), F.col(text_col)))
-    found = keyed.select("row_key", F.col(text_col).alias("text")).mapInArrow(_document_chunks, "row_key long, digest long")
+    key, chunks_lost = free_name(docs, "row_key"), free_name(docs, "lost_chunks")
+    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col)))
+    found = keyed.select(F.col(key).alias("row_key"), F.col(text_col).alias("text")).mapInArrow(_document_chunks, "row_key long, digest long")
     owners = found.groupBy("digest").agg(F.min("row_key").alias("owner"), F.max("row_key").alias("last")).where("owner < last")
-    lost = found.join(owners, "digest").where("row_key <> owner").groupBy("row_key").agg(F.collect_set("digest").alias("lost_chunks"))
+    lost = found.join(owners, "digest").where("row_key <> owner").groupBy(F.col("row_key").alias(key)).agg(F.collect_set("digest").alias(chunks_lost))
     fields = [StructField(text_col, StringType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]
 
     def compute(batch: pa.RecordBatch):
         column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
         texts, removed, spans = [], [], []
         valid = column[text_col].is_valid().to_pylist()
-        for text, lost_chunks, present in zip(utf8(column[text_col]), column["lost_chunks"].to_pylist(), valid):
+        for text, lost_chunks, present in zip(utf8(column[text_col]), column[chunks_lost].to_pylist(), valid):
             left, runs = without_repeats(text, set(lost_chunks or ()))
             texts.append(left.decode() if present else None)
             removed.append(len(text) - len(left))
             spans.append(runs)
         return [pa.array(texts, pa.string()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
 
-    cleaned = add_columns(keyed.join(lost, "row_key", "left"), fields, compute)
+    cleaned = add_columns(keyed.join(lost, key, "left"), fields, compute)
     return cleaned.select(*docs.columns, *[name for name in ("n_removed", "n_spans") if name not in docs.columns])

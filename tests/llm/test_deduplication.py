@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from arribo.llm.components import connected_components
+from arribo.llm.fingerprints import fingerprints, with_next_document
 from arribo.llm.near_duplicates import near_duplicate_groups
 from arribo.llm.repeated_strings import WINDOW, remove_repeated_strings
 from arribo.llm.substring_dedup import remove_repeated_passages
@@ -80,6 +81,23 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert found == {(1, "base"): 1, (1, "second"): 1, (None, "third"): 1, (None, "fourth"): 1, (9, ""): 2, (None, None): 2}
 
 
+def test_callers_columns_stay(spark):
+    rng = random.Random(9)
+    texts = [" ".join(_words(rng, 90)) for _ in range(3)] + [""]
+    texts += texts
+    names = ["row_key", "text_key", "rank", "terms", "rows", "vote", "place", "repeated", "lost_chunks", "removed_parts", "range", "head", "others"]
+    rows = [(i, text, *(f"{name} {i}" for name in names)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{name}` string" for name in names))
+    expected = {row[0]: row[2:] for row in rows}
+    own = [name for name in names if name != "row_key"]
+    for result in (remove_repeated_passages(docs), remove_repeated_strings(docs), keep_one_of_near_duplicates(spark, docs, "")):
+        found = {row.doc_id: tuple(row[name] for name in names) for row in result.collect()}
+        assert found and all(expected[doc_id] == values for doc_id, values in found.items())
+    for result in (with_next_document(docs), fingerprints(docs)):
+        found = {row.doc_id: tuple(row[name] for name in own) for row in result.collect()}
+        assert found == {doc_id: values[1:] for doc_id, values in expected.items()}
+
+
 def test_repeated_passage_stays_once(spark, rows):
     result = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     passages = [row for row in result if row.doc_id in (4, 5, 6, 7)]

@@ -12,7 +12,7 @@ from arribo.llm.archives import damaged_records, hash_tree, read_warc, write_war
 from arribo.llm.conversations import longest_conversations, render_chat
 from arribo.llm.decontamination import find_contamination
 from arribo.llm.fingerprints import BITS, RADIUS, close_fingerprints, fingerprints
-from arribo.llm.packing import pack, token_pieces
+from arribo.llm.packing import encode, pack, token_pieces
 from arribo.llm.quality import features, fit, score_quality, train
 from arribo.llm.queries import document_fingerprints
 from arribo.llm.token_counts import count_tokens
@@ -63,12 +63,13 @@ def test_benchmark_windows_are_found_whole(spark):
     assert found == {0: (14, [1, 13], ["1"]), 1: (9, [], []), 2: (5, [1, 5], ["2"]), 3: (0, [], []), 4: (2, [0, 2], [])}
 
 
-def test_close_fingerprints_equal_brute_force(spark, docs):
+@pytest.mark.parametrize("radius", [RADIUS, 7])
+def test_close_fingerprints_equal_brute_force(spark, docs, radius):
     marked = fingerprints(docs)
     values = {row.fingerprint for row in marked.collect()} | {5, 4, 3, -1, -2, 2**62}
     frame = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    near = {(a, b) for a in values for b in values if a != b and ((a ^ b) % 2**BITS).bit_count() <= RADIUS}
-    assert {tuple(row) for row in close_fingerprints(frame).collect()} == near
+    near = {(a, b) for a in values for b in values if a != b and ((a ^ b) % 2**BITS).bit_count() <= radius}
+    assert {tuple(row) for row in close_fingerprints(frame, radius).collect()} == near
 
 
 def test_repeated_documents_keep_their_rows_and_edits(spark, workdir):
@@ -123,3 +124,11 @@ def test_archive_round_trip_and_audit(spark, workdir):
     assert damaged_records(hash_tree(first), hash_tree(first)).count() == 0
     damaged = {row.page_id: row.second_digest is None for row in damaged_records(hash_tree(first), hash_tree(second)).collect()}
     assert damaged == {7: True, 200: False}
+
+
+def test_long_blanks_have_the_library_ids():
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_200_000 + "b  c"
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert encode(file, text) == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
