@@ -234,14 +234,20 @@ def stream_delimited_counts(
     trigger: dict | None = None,
     print_rows: int = 20,
     keep_last: int | None = None,
+    console: bool = False,
 ) -> StreamingQuery:
     """Keep all-time message counts per nationality from a delimited topic
-    stream and print the table after every micro-batch.  With
-    ``table_path`` every micro-batch's table is also stored as a snapshot
-    (the newest ``keep_last`` of this run, when given)."""
+    stream and print the table after every micro-batch.
+
+    Every micro-batch's table is stored as a snapshot in ``table_path`` (beside
+    the checkpoint by default; the newest ``keep_last`` of this run, when given)
+    and printed from there.  With ``console`` nothing is stored and the whole
+    table passes through Spark's driver, which suits few groups only.
+    """
     counts = delimited_counts(messages)
-    if table_path is None:
+    if console:
         return to_console(counts, checkpoint, print_rows, trigger)
+    table_path = table_path or _beside(checkpoint)
 
     def echo(batch: DataFrame) -> None:
         batch.show(print_rows, truncate=False)
@@ -249,6 +255,10 @@ def stream_delimited_counts(
     return to_snapshot_table(counts, table_path, checkpoint, trigger, echo if print_rows else None, keep_last)
 
 
+def _beside(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}-table"
+
+
 LEADERBOARD_TABLE = "top_paises"
 RUNNING_SUM_SCHEMA = "nationality string, total_visitantes bigint"
 
@@ -260,18 +270,19 @@ def stream_leaderboard(
     name: str = LEADERBOARD_TABLE,
     trigger: dict | None = None,
     keep_last: int | None = None,
+    in_memory: bool = False,
 ) -> StreamingQuery:
     """Keep the running visitor sum per nationality from a JSON topic stream.
 
-    With ``table_path`` every micro-batch's table is stored as a snapshot
-    and :func:`publish_live_table` names the newest one ``name``, so
-    nothing of size is held on the driver.  Without it the running table
-    is the in-memory table ``name``, which suits few groups only.
+    Every micro-batch's table is stored as a snapshot in ``table_path`` (beside
+    the checkpoint by default) and :func:`publish_live_table` names the newest one
+    ``name``, so nothing of size is held on the driver.  With ``in_memory`` the
+    running table is the in-memory table ``name``, which suits few groups only.
     """
     sums = json_running_sum(messages)
-    if table_path is None:
+    if in_memory:
         return to_memory_table(sums, name, checkpoint, trigger)
-    return to_snapshot_table(sums, table_path, checkpoint, trigger, keep_last=keep_last)
+    return to_snapshot_table(sums, table_path or _beside(checkpoint), checkpoint, trigger, keep_last=keep_last)
 
 
 def publish_live_table(spark: SparkSession, table_path: str, name: str = LEADERBOARD_TABLE) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arribo.llm.batches import free_name
 from arribo.llm.components import stored
 from arribo.llm.decontamination import find_contamination
 from arribo.llm.near_duplicates import near_duplicate_groups, row_key
@@ -35,10 +36,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """
     groups = near_duplicate_groups(docs).where("kept").withColumn("alone", F.expr("if(root IS NULL, row_key, NULL)"))
     kept = groups.groupBy("root", "alone").agg(F.min("row_key").alias("row_key"), F.count("*").alias("n"))
-    kept = stored(kept.select("row_key", F.expr("root IS NOT NULL AND n > 1").alias("repeated")), "kept")
-    found = docs.withColumn("row_key", row_key()).join(kept, "row_key")
-    single = found.where("repeated").dropDuplicates(["row_key"])
-    return found.where("NOT repeated").unionByName(single).select(*docs.columns)
+    key, repeated = free_name(docs, "row_key"), free_name(docs, "repeated")
+    kept = stored(kept.select(F.col("row_key").alias(key), F.expr("root IS NOT NULL AND n > 1").alias(repeated)), "kept")
+    found = docs.withColumn(key, row_key()).join(kept, key)
+    single = found.where(F.col(repeated)).dropDuplicates([key])
+    return found.where(~F.col(repeated)).unionByName(single).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

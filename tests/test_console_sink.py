@@ -34,6 +34,7 @@ def test_stream_counts_print_every_micro_batch(workdir):
             {os.path.join(workdir, "ck")!r},
             trigger={{"availableNow": True}},
             print_rows=500,
+            console=True,
         )
         query.awaitTermination()
         spark.stop()

@@ -126,7 +126,7 @@ def test_leaderboard_memory_table(spark, workdir):
     topic = os.path.join(workdir, "topic")
     _stage(_land_in_parts(spark, "arrival_messages", os.path.join(workdir, "landed"), 2), topic)
     name = "top_paises_test"
-    query = jobs.stream_leaderboard(read_topic_files(spark, topic), os.path.join(workdir, "ck"), name=name, trigger=AVAILABLE_NOW)
+    query = jobs.stream_leaderboard(read_topic_files(spark, topic), os.path.join(workdir, "ck"), name=name, trigger=AVAILABLE_NOW, in_memory=True)
     run_to_end(query)
     live = jobs.leaderboard(spark.table(name), 20).collect()
     batch = jobs.leaderboard(running.json_running_sum(read_table(spark, data_dir("odd"), "arrival_messages")), 20).collect()
