@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arribo.llm.archives import damaged_records, hash_tree, read_warc, write_warc
+from arribo.llm.archives import damaged_records, read_warc, write_warc
 from arribo.llm.conversations import longest_conversations, render_chat
 from arribo.llm.decontamination import find_contamination
 from arribo.llm.fingerprints import BITS, RADIUS, close_fingerprints, fingerprints
@@ -113,17 +115,35 @@ def test_only_longest_snapshots_are_rendered(spark):
 
 
 def test_archive_round_trip_and_audit(spark, workdir):
-    pages = spark.range(300).selectExpr("id AS page_id", "concat('http://x/', id) AS url", "concat('<p>\\r\\n\\r\\n', id, 'é</p>\\n') AS html")
-    ends = "CASE page_id % 5 WHEN 1 THEN '' WHEN 2 THEN concat(html, '\\r\\n\\r\\n') ELSE html END"
-    pages = pages.withColumn("html", F.expr(ends))
-    write_warc(pages, f"{workdir}/a")
-    # Made-up damage: one page altered, one missing.
-    write_warc(pages.where("page_id <> 7").withColumn("html", F.expr("if(page_id = 200, 'lost', html)")), f"{workdir}/b")
+    # Made-up pages: empty ones, some with line ends at their end, and some that
+    # hold the start of an archive record; every tenth has no id.
+    pages = spark.range(300).selectExpr("if(id % 10 = 9, NULL, id) AS page_id", "concat('http://x/', id) AS url", "concat('<p>\\r\\n\\r\\n', id, 'é</p>\\n') AS html")
+    mark = "\\r\\n\\r\\nWARC/1.1\\r\\nContent-Length: 3\\r\\n\\r\\n"
+    ends = f"CASE length(url) + ascii(right(url, 1)) % 5 - 10 WHEN 1 THEN '' WHEN 2 THEN concat(html, '\\r\\n\\r\\n') WHEN 3 THEN concat(html, '{mark}', url, '{mark}') ELSE html END"
+    pages = pages.withColumn("html", F.expr(ends)).repartition(3, "url")
+    day = dt.datetime(2025, 1, 1)
+    write_warc(pages, f"{workdir}/a", day)
+    # Made-up damage: two pages altered, one missing, one more.
+    damaged = pages.where("url <> 'http://x/7'").withColumn("html", F.expr("if(url IN ('http://x/200', 'http://x/299'), reverse(html), html)"))
+    write_warc(damaged.unionByName(spark.createDataFrame([(1000, "u", "h")], pages.schema)).coalesce(3), f"{workdir}/b", day)
     first, second = (read_warc(spark, f"{workdir}/{name}") for name in "ab")
-    assert first.drop("record").exceptAll(pages).count() == 0 and first.count() == 300
-    assert damaged_records(hash_tree(first), hash_tree(first)).count() == 0
-    damaged = {row.page_id: row.second_digest is None for row in damaged_records(hash_tree(first), hash_tree(second)).collect()}
-    assert damaged == {7: True, 200: False}
+    assert first.select(*pages.columns).exceptAll(pages).count() == 0 and first.count() == 300
+    assert first.where("record LIKE '%WARC-Date: 2025-01-01T00:00:00Z%'").count() == 300
+    assert damaged_records(first, first).count() == 0
+    found = {row.page_id: (row.first_digest is None, row.second_digest is None) for row in damaged_records(first, second).collect()}
+    assert {7: (False, True), 200: (False, False), 1000: (True, False)}.items() <= found.items()
+    assert found.keys() == {7, 200, 1000, None}
+
+
+def test_archive_with_a_wrong_length_keeps_its_other_records(spark, workdir):
+    # A made-up file whose first record is shorter than its header says.
+    records = [f"WARC/1.1\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: {size}\r\n\r\nabc" for i, size in enumerate([5, 3, 3])]
+    os.makedirs(workdir, exist_ok=True)
+    with gzip.open(f"{workdir}/x.gz", "wb") as file:
+        file.write(("\r\n\r\n".join(records) + "\r\n\r\n").encode())
+    found = sorted((row.offset, row.page_id, row.html) for row in read_warc(spark, workdir).collect())
+    size = len(records[0]) + 4
+    assert found == [(0, 0, "abc"), (size, 1, "abc"), (2 * size, 2, "abc")]
 
 
 def test_long_blanks_have_the_library_ids():
