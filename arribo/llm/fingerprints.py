@@ -8,6 +8,7 @@ get fingerprints that differ in few bits.  All work is DataFrame functions.
 from __future__ import annotations
 
 from itertools import combinations
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ BITS = 64
 RADIUS = 3
 # Blocks in which close fingerprints agree for certain.
 EQUAL_BLOCKS = 3
+RANGE_ROWS = 5_000
 _LANES = 1 | 1 << 32
 
 
 def _terms(text: Column) -> Column:
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
-    return F.zip_with(words, F.slice(words, 2, 2**31 - 1), lambda word, following: F.xxhash64(word, following))
+    return F.zip_with(words, F.slice(words, 2, 2**30), lambda word, following: F.xxhash64(word, following))
 
 
 def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -75,12 +77,34 @@ def close_fingerprints(frame: DataFrame, radius: int = RADIUS) -> DataFrame:
     return posted.join(other, ["table", "blocks"]).where((F.col("fingerprint") != F.col("close")) & near).select("fingerprint", "close").distinct()
 
 
-def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int = 200) -> DataFrame:
+def _range_of(frame: DataFrame, column: str, range_rows: int) -> Column:
+    """The number of the range of about ``range_rows`` rows that a value is in.
+
+    The borders lie in groups of about as many as there are groups, so a value is
+    compared with the last border of each group and then with one group's.
+    """
+    ranges = ceil(frame.count() / range_rows)
+    if ranges < 2:
+        return F.lit(0)
+    splits = frame.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    borders = sorted({int(split) for split in splits})
+    size = ceil(sqrt(len(borders)))
+    groups = [borders[first : first + size] for first in range(0, len(borders), size)]
+
+    def below(numbers: Column) -> Column:
+        return F.size(F.filter(numbers, lambda border: border < F.col(column)))
+
+    group = below(F.lit([own[-1] for own in groups]).cast("array<bigint>"))
+    inner = F.get(F.array(*[F.lit(own).cast("array<bigint>") for own in groups]), group)
+    return group * size + F.coalesce(below(inner), F.lit(0))
+
+
+def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add ``next_text`` and ``next_key`` of the document with the next lower id.
 
     After the lowest id comes the highest.  Ids are cut into ranges of about
-    equal numbers of rows, each a window of its own; only the last row of a
-    range looks up the first of the next one.  ``row_key`` tells rows apart;
+    ``range_rows`` rows, each a window of its own, however many documents there
+    are; only the last row of a range looks up the first of the next one.  ``row_key`` tells rows apart;
     a missing id counts as the lowest.  Columns of these three names are replaced,
     all others stay.
     """
@@ -88,9 +112,7 @@ def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     others = F.struct(*[F.col(name) for name in kept if name != text_col])
     rank = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
     docs = docs.select(others.alias("others"), F.col(text_col).alias("text"), rank.alias("rank"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"))
-    splits = docs.approxQuantile("rank", [i / buckets for i in range(1, buckets)], 0.1 / buckets) if buckets > 1 else []
-    borders = F.array(*[F.lit(int(split)).cast("long") for split in sorted(set(splits))]).cast("array<long>")
-    docs = docs.withColumn("range", F.size(F.filter(borders, lambda border: border < F.col("rank"))))
+    docs = docs.withColumn("range", _range_of(docs, "rank", range_rows))
     order = "PARTITION BY range ORDER BY rank DESC, row_key"
     follower = docs.withColumns({
         "next_text": F.expr(f"lead(struct(text, row_key AS key)) OVER ({order})"),
