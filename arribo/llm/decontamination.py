@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
 from arribo.llm.batches import add_columns, utf8
+from arribo.llm.components import stored
 
 WINDOW_WORDS = 10
+# Bounds on the windows that are broadcast at a time.
 BLOCK_WINDOWS = 200_000
+BLOCK_BYTES = 64 << 20
+CUT_WINDOWS = 10_000
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FOLD = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -31,25 +35,40 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().translate(_FOLD).split()
 
 
-def _windows(item: list[bytes], size: int) -> Iterator[tuple[bytes, ...]]:
-    """All runs of ``size`` words; a shorter item is one window, if not empty."""
-    if item:
-        for start in range(max(1, len(item) - size + 1)):
-            yield tuple(item[start : start + size])
+def _cut_windows(size: int):
+    """Arrow function from (id, text) to the text's runs of ``size`` words.
 
+    A shorter text is one window, if it has words.  Windows leave in batches of
+    bounded number, however long the text is.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
+                item = words(text)
+                starts = range(max(1, len(item) - size + 1)) if item else range(0)
+                for first in range(0, len(starts), CUT_WINDOWS):
+                    runs = [b" ".join(item[start : start + size]) for start in starts[first : first + CUT_WINDOWS]]
+                    yield pa.RecordBatch.from_arrays([pa.array(runs, pa.binary()), pa.array([item_id] * len(runs), pa.string())], ["window", "item"])
 
-def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Iterator[dict]:
-    """The items of each window, in blocks of about BLOCK_WINDOWS windows."""
-    block: dict[tuple[bytes, ...], set] = defaultdict(set)
-    items = benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary"))
-    for item_id, text in items.toLocalIterator():
-        for window in _windows(words(bytes(text or b"")), size):
-            block[window].add(item_id)
-        if len(block) >= BLOCK_WINDOWS:
-            yield dict(block)
-            block.clear()
-    if block:
-        yield dict(block)
+    return run
+
+
+def _window_blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Iterator[dict]:
+    """The items of each window, in blocks of bounded number and size.
+
+    Windows are dealt to blocks together with their item, so that one window of
+    very many items spreads over all blocks.
+    """
+    items = benchmark.select(F.col(id_col).cast("string"), F.col(text_col))
+    windows = stored(items.mapInArrow(_cut_windows(size), "window binary, item string").distinct(), "windows")
+    number, length = windows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("window")), F.lit(0))).first()
+    blocks = max(1, ceil(number / BLOCK_WINDOWS), ceil(length / BLOCK_BYTES))
+    for block in range(blocks):
+        found: dict[tuple[bytes, ...], set] = defaultdict(set)
+        for window, item in windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(blocks)) == block).toLocalIterator():
+            found[tuple(bytes(window).split())].add(item)
+        yield dict(found)
 
 
 def document_frequencies(docs: DataFrame, vocabulary: set[bytes], text_col: str) -> Counter:
@@ -91,8 +110,9 @@ def find_contamination(
     ``hit_items``, the ids (as strings, sorted) of the items they belong to.
     They replace columns of those names; all rows and other columns stay.
 
-    Benchmark windows are broadcast in blocks of bounded size, and each
-    further block is one more pass over the documents.  A null or empty text
+    Benchmark windows are broadcast in blocks of bounded size.  Each further
+    block is one more pass over the documents, which are stored in between, so
+    that a task holds one block at a time.  A null or empty text
     has no words; an item without words matches nothing, and an item without
     an id marks words but is not listed.
     """
@@ -104,8 +124,9 @@ def find_contamination(
     none = F.array().cast("array<bigint>")
     found = docs.withColumns({"n_words": F.lit(0).cast("long"), "hit_spans": none, "hit_items": F.array().cast("array<string>")})
     context = docs.sparkSession.sparkContext
-    blocks = _item_blocks(benchmark, item_id_col, item_text_col, window)
-    for block in chain([next(blocks, {})], blocks):
+    for number, block in enumerate(_window_blocks(benchmark, item_id_col, item_text_col, window)):
+        if number:
+            found = stored(found, "searched")
         frequency = document_frequencies(docs, {word for run in block for word in run}, text_col)
         shared = context.broadcast((block, _prefix_index(block, frequency)))
         found = add_columns(found, fields, _search(shared, text_col))
