@@ -23,7 +23,7 @@ from arribo.llm.batches import add_columns, free_name, utf8
 GEAR_WINDOW = 16
 CUT_MASK = np.uint32(15)
 MIN_CHUNK = 8
-MAX_CHUNK = 4096
+LONG_CHUNK = 1024
 # Shorter repeats are common phrases and stay.
 MIN_REMOVED = 120
 
@@ -47,21 +47,32 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
 def chunk_ends(text: bytes) -> list[int]:
     """Ends of the content-defined chunks of a text, at character boundaries."""
     data = np.frombuffer(text, np.uint8)
-    cut = (gear_hash(data)[:-1] & CUT_MASK) == 0
-    cut &= (data[1:] & 0xC0) != 0x80
+    hashes, whole = gear_hash(data)[:-1], (data[1:] & 0xC0) != 0x80
+    natural = np.flatnonzero((hashes & CUT_MASK == 0) & whole) + 1
+    borders = np.concatenate([[0], natural, [len(text)]])
+    uncut = np.flatnonzero(np.diff(borders) > LONG_CHUNK)
+    within = [_cuts_within(hashes, whole, borders[i], borders[i + 1]) for i in uncut]
     ends, last = [], 0
-    for end in [*(np.flatnonzero(cut) + 1).tolist(), len(text)]:
-        while end - last > MAX_CHUNK:
-            last += MAX_CHUNK
-            while text[last] & 0xC0 == 0x80:
-                last -= 1
-            ends.append(last)
+    for end in np.sort(np.concatenate([natural, *within, [len(text)]])).tolist():
         if end - last >= MIN_CHUNK or end == len(text):
             ends.append(end)
             last = end
     return ends
 
 
+def _cuts_within(hashes: np.ndarray, whole: np.ndarray, start: int, end: int) -> np.ndarray:
+    """Cuts in a long stretch that has no natural one.
+
+    Such a stretch repeats a short pattern, so its hashes take few values.  It is
+    cut at the smallest of the common ones: at the same place of every repeat,
+    wherever the stretch begins.
+    """
+    places = np.flatnonzero(whole[start + GEAR_WINDOW : end - 1]) + start + GEAR_WINDOW
+    values, counts = np.unique(hashes[places], return_counts=True)
+    common = values[2 * counts >= counts.max(initial=0)]
+    return places[hashes[places] == common[0]] + 1 if len(common) else places
+
+
 def chunks(text: bytes) -> tuple[list[int], list[int]]:
     """Ends and 64-bit digests of the chunks of a text."""
     if not text:
