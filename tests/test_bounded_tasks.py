@@ -37,3 +37,11 @@ def test_distinct_rows_are_found_in_small_shares(spark, monkeypatch):
     distinct = quality.dedup_rows(rows.unionByName(rows.where("line_no < 10")))
     assert distinct.count() == ROWS
     assert _most_in_a_task(distinct) < 1500
+
+
+def test_copies_are_counted_in_small_shares(spark, monkeypatch):
+    monkeypatch.setattr(intermediate, "SHARE", 1000)
+    rows = _rows(spark)
+    copies = quality.duplicate_rows(rows.unionByName(rows))
+    assert copies.where("copies = 2").count() == copies.count() == ROWS
+    assert _most_in_a_task(copies) < 1000
