@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arribo.functions.parsing import month_number, parse_grouped_int
+from arribo.sources.intermediate import in_shares
 from arribo.sources.versions import merge_version, next_version, part_of_year, read_merged, versions
 
 KEY = ["year", "month_no", "nationality"]
 # Ordering that picks the winning row of a key, most significant first.
 WINNER_ORDER = ["loaded_at", "source_file", "line_no"]
+# Shares that the rows of one key are spread over.
+SALTS = 16
 PAYLOAD = ["iso_code", "female", "male", "unspecified", "total"]
 CURATED_COLUMNS = KEY + PAYLOAD + ["source_file", "line_no", "loaded_at"]
 CURATED_SCHEMA = (
@@ -47,6 +50,16 @@ def period_rows(raw: DataFrame) -> DataFrame:
     return out.where(F.col("year").isNotNull() & F.col("month_no").isNotNull() & F.col("nationality").isNotNull())
 
 
+def dealt_period_rows(raw: DataFrame) -> DataFrame:
+    """:func:`period_rows` in tasks of bounded size.
+
+    Choosing winners sorts the rows of a task.  Those of one key mostly meet, so
+    that few are left of each, but a key with very many rows is spread.
+    """
+    spread = F.pmod("line_no", F.lit(SALTS))
+    return in_shares(period_rows(raw).select(*CURATED_COLUMNS), raw.count(), *KEY, spread)
+
+
 def latest_per_period(rows: DataFrame) -> DataFrame:
     """The winning row of each key among curated rows."""
     best = F.max(F.struct(*WINNER_ORDER, *PAYLOAD)).alias("w")
@@ -64,7 +77,7 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame) -> int:
     replace their key, new keys are inserted.  Returns the version number,
     which :func:`changed_rows` takes."""
     version = next_version(spark, target)
-    merge_version(spark, target, version, period_rows(batch).select(*CURATED_COLUMNS), latest_per_period, part_of_year())
+    merge_version(spark, target, version, dealt_period_rows(batch), latest_per_period, part_of_year())
     return version
 
 

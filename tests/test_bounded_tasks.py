@@ -45,3 +45,10 @@ def test_copies_are_counted_in_small_shares(spark, monkeypatch):
     copies = quality.duplicate_rows(rows.unionByName(rows))
     assert copies.where("copies = 2").count() == copies.count() == ROWS
     assert _most_in_a_task(copies) < 1000
+
+
+def test_winners_are_chosen_in_small_shares(spark, monkeypatch):
+    monkeypatch.setattr(intermediate, "SHARE", 1000)
+    dealt = curation.dealt_period_rows(_rows(spark))
+    assert dealt.count() == ROWS
+    assert _most_in_a_task(dealt) < 2000
