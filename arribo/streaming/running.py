@@ -138,16 +138,27 @@ REJECTED = "topic string, partition int, offset bigint, reason string, value bin
 
 def deal_json_messages(messages: DataFrame) -> dict[str, DataFrame]:
     """``decoded`` JSON messages, and ``rejected`` ones with the reason."""
-    kinds = with_json_kind(messages.withColumn("payload", F.col("value")), [*PLACE, "timestamp", "payload"])
-    good = kinds.where("kind = 'ok'").withColumnRenamed("payload", "value")
-    return {"decoded": decode_json_messages(good, [*PLACE, "timestamp"]), "rejected": _rejected(kinds)}
+    kinds = _judged_once(with_json_kind(messages.withColumn("payload", F.col("value")), [*PLACE, "timestamp", "payload"]))
+    return {"decoded": decode_json_messages(_good(kinds), [*PLACE, "timestamp"]), "rejected": _rejected(kinds)}
 
 
 def deal_delimited_messages(messages: DataFrame) -> dict[str, DataFrame]:
     """``decoded`` delimited messages, and ``rejected`` ones with the reason."""
-    kinds = with_delimited_kind(messages.withColumn("payload", F.col("value")), [*PLACE, "timestamp", "payload"])
-    good = kinds.where("kind = 'ok'").withColumnRenamed("payload", "value")
-    return {"decoded": decode_delimited_messages(good, [*PLACE, "timestamp"]), "rejected": _rejected(kinds)}
+    kinds = _judged_once(with_delimited_kind(messages.withColumn("payload", F.col("value")), [*PLACE, "timestamp", "payload"]))
+    return {"decoded": decode_delimited_messages(_good(kinds), [*PLACE, "timestamp"]), "rejected": _rejected(kinds)}
+
+
+def _judged_once(kinds: DataFrame) -> DataFrame:
+    """The same rows, with ``kind`` as a generated column.
+
+    Spark moves a filter on a computed column below it and then parses the
+    payload anew for each mention of a field; one on a generated column stays.
+    """
+    return kinds.select(*PLACE, "timestamp", "payload", F.explode(F.array("kind")).alias("kind"))
+
+
+def _good(kinds: DataFrame) -> DataFrame:
+    return kinds.where("kind = 'ok'").withColumnRenamed("payload", "value")
 
 
 def _rejected(kinds: DataFrame) -> DataFrame:

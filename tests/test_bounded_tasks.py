@@ -52,3 +52,9 @@ def test_winners_are_chosen_in_small_shares(spark, monkeypatch):
     dealt = curation.dealt_period_rows(_rows(spark))
     assert dealt.count() == ROWS
     assert _most_in_a_task(dealt) < 2000
+
+
+@pytest.mark.parametrize("deal, parse", [(running.deal_json_messages, "from_json("), (running.deal_delimited_messages, "split(")])
+def test_payloads_are_parsed_once_to_judge_and_once_to_decode(spark, deal, parse):
+    for table in deal(spark.createDataFrame([], TOPIC_SCHEMA)).values():
+        assert table._jdf.queryExecution().optimizedPlan().toString().count(parse) <= 2
