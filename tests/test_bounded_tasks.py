@@ -58,3 +58,14 @@ def test_winners_are_chosen_in_small_shares(spark, monkeypatch):
 def test_payloads_are_parsed_once_to_judge_and_once_to_decode(spark, deal, parse):
     for table in deal(spark.createDataFrame([], TOPIC_SCHEMA)).values():
         assert table._jdf.queryExecution().optimizedPlan().toString().count(parse) <= 2
+
+
+def test_only_payloads_that_differ_are_compared_as_json(spark):
+    """Made-up messages: one sent as it is, one with its keys in another order."""
+    rows = spark.createDataFrame([('{"a":1,"b":2}',), ('{"a":3,"b":4}',), ('{"a":5}',), ('{"a":5}',)], "value string")
+    sent = spark.createDataFrame([('{"a":1,"b":2}',), ('{"b":4,"a":3}',), ('{"a":5}',)], "value string")
+    rows, sent = (side.select(F.col("value").cast("binary")).localCheckpoint() for side in (rows, sent))
+    missing = jobs.missing_messages(rows, sent)
+    assert [(bytes(row["value"]), row["copies"]) for row in missing.collect()] == [(b'{"a":5}', 1)]
+    plan = missing._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.rindex("parseJson") < plan.rindex("Aggregate")
