@@ -69,3 +69,11 @@ def test_only_payloads_that_differ_are_compared_as_json(spark):
     assert [(bytes(row["value"]), row["copies"]) for row in missing.collect()] == [(b'{"a":5}', 1)]
     plan = missing._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.rindex("parseJson") < plan.rindex("Aggregate")
+
+
+def test_csv_files_do_not_grow_with_the_table(spark, workdir, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 5000)
+    out = os.path.join(workdir, "out")
+    csv_files.write_csv(_rows(spark).coalesce(1), out)
+    assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == ROWS // 5000
+    assert csv_files.read_csv_back(spark, out, "line_no bigint").distinct().count() == ROWS
